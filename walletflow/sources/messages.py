@@ -32,7 +32,17 @@ def stream_messages(spark: SparkSession, path: str, format: str = "parquet",
     reader = spark.readStream.schema(MESSAGE_SCHEMA).format(format)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(path)
+    return reader.load(_stream_path(spark, path))
+
+
+def _stream_path(spark: SparkSession, path: str) -> str:
+    """The file source watches folders; a single file is named by a glob matching only itself."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile() and not any(ch in path for ch in "*?[]{}"):
+        return f"{path[:-1]}[{path[-1]}]"
+    return path
 
 
 def read_watched_channels(spark: SparkSession, path: str) -> DataFrame:

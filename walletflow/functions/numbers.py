@@ -9,7 +9,7 @@ with n and d > 0 in millionths, n / d in hundredths is
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from walletflow.functions.grammar import NUMBER_SYNTAX
@@ -49,11 +49,34 @@ def _micros(value: Column) -> Column:
     return (value.cast("decimal(32,6)") * F.lit(1_000_000)).cast(_WHOLE)
 
 
-def ratio_r2(numerator: Column, denominator: Column, factor: int = 1) -> Column:
-    """r2(factor * numerator / denominator), exact; NULL when the denominator is 0 or NULL.
+def with_ratios(df: DataFrame, ratios: dict[str, tuple[Column, Column, int]]) -> DataFrame:
+    """Add columns ``name = r2(factor * numerator / denominator)``, exact.
 
-    Both inputs are decimals with at most six places, or integers.
+    The result is NULL when the denominator is 0 or NULL. Inputs are decimals
+    with at most six places, or integers. Intermediate whole numbers are
+    computed in their own projections, so each is evaluated once per row.
     """
+    names = list(ratios)
+    staged = df.select("*", *[c for i, n in enumerate(names) for c in (
+        _micros(ratios[n][0]).alias(f"_rn{i}"), _micros(ratios[n][1]).alias(f"_rd{i}"))])
+    zero = F.lit(0).cast(_WHOLE)
+    staged = staged.select("*", *[c for i, n in enumerate(names) for c in (
+        ((F.abs(F.col(f"_rn{i}")) * F.lit(200 * ratios[n][2])).cast(_WHOLE)
+         + F.nullif(F.abs(F.col(f"_rd{i}")), zero)).alias(f"_ra{i}"),
+        (F.nullif(F.abs(F.col(f"_rd{i}")), zero) * F.lit(2)).cast(_WHOLE).alias(f"_rb{i}"),
+        ((F.col(f"_rn{i}") < 0) != (F.col(f"_rd{i}") < 0)).alias(f"_rs{i}"))])
+    staged = staged.select("*", *[
+        ((F.col(f"_ra{i}") - F.col(f"_ra{i}") % F.col(f"_rb{i}")) / F.col(f"_rb{i}")).cast(_WHOLE).alias(f"_rh{i}")
+        for i in range(len(names))])
+    out = staged.select("*", *[
+        (F.when(F.col(f"_rs{i}"), -F.col(f"_rh{i}")).otherwise(F.col(f"_rh{i}")) / F.lit(100))
+        .cast(MONEY).alias(n) for i, n in enumerate(names)])
+    temps = [f"_r{k}{i}" for i in range(len(names)) for k in ("n", "d", "a", "b", "s", "h")]
+    return out.drop(*temps)
+
+
+def ratio_r2(numerator: Column, denominator: Column, factor: int = 1) -> Column:
+    """r2(factor * numerator / denominator) as one column expression; see `with_ratios`."""
     n = _micros(numerator)
     d = _micros(denominator)
     d_abs = F.nullif(F.abs(d), F.lit(0).cast(_WHOLE))
@@ -61,5 +84,5 @@ def ratio_r2(numerator: Column, denominator: Column, factor: int = 1) -> Column:
     b = (d_abs * F.lit(2)).cast(_WHOLE)
     hundredths = ((a - a % b) / b).cast(_WHOLE)
     negative = (n < 0) != (d < 0)
-    signed = F.when(negative & (hundredths != 0), -hundredths).otherwise(hundredths)
-    return (signed.cast("decimal(38,0)") / F.lit(100)).cast(MONEY)
+    signed = F.when(negative, -hundredths).otherwise(hundredths)
+    return (signed / F.lit(100)).cast(MONEY)

@@ -16,7 +16,7 @@ from datetime import date, datetime, timedelta, timezone
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from walletflow.functions.numbers import r2, ratio_r2
+from walletflow.functions.numbers import r2, with_ratios
 from walletflow.schemas import MONEY, SUM_SOL
 
 DEFAULT_HORIZONS = (1, 7, 30)
@@ -145,20 +145,18 @@ SELLER_TOTALS_SQL = (f"WITH {SELLER_TOTALS_CTE} "
                      "SELECT wallet_address, buy_rows, sol_bought, sol_sold FROM seller_totals")
 
 
-def scorecard_metrics() -> dict[str, Column]:
-    """The scorecard columns, from the seller aggregates."""
+def with_scorecard_metrics(agg: DataFrame) -> DataFrame:
+    """The scorecard columns, computed from the seller aggregates."""
     bought, sold = F.col("sol_bought"), F.col("sol_sold")
-    return {
-        "successful_sells": F.col("successful_sells"),
-        "total_sells": F.col("total_sells"),
-        "win_rate": ratio_r2(F.col("successful_sells"), F.col("total_sells"), 100),
-        "avg_buy_amount_sol": F.coalesce(ratio_r2(bought, F.col("buy_rows")), F.lit(0).cast(MONEY)),
-        "total_sol_bought": r2(bought),
-        "total_sol_sold": r2(sold),
-        "total_sol_gain": r2(sold - bought),
-        "total_contracts_traded": F.col("total_contracts_traded"),
-        "roi_percentage": ratio_r2(sold - bought, bought, 100),
-    }
+    out = with_ratios(agg, {
+        "win_rate": (F.col("successful_sells"), F.col("total_sells"), 100),
+        "_avg_buy": (bought, F.col("buy_rows"), 1),
+        "roi_percentage": (sold - bought, bought, 100),
+    })
+    return (out.withColumn("avg_buy_amount_sol", F.coalesce(F.col("_avg_buy"), F.lit(0).cast(MONEY)))
+            .withColumn("total_sol_bought", r2(bought))
+            .withColumn("total_sol_sold", r2(sold))
+            .withColumn("total_sol_gain", r2(sold - bought)))
 
 
 SCORECARD_COLUMNS = ["successful_sells", "total_sells", "win_rate", "avg_buy_amount_sol", "total_sol_bought",
@@ -183,10 +181,9 @@ def seller_scorecard(tx: DataFrame, with_alias: bool = True) -> DataFrame:
     One aggregation computes every metric and the latest alias together, so
     the report needs a single shuffle on ``wallet_address`` and no join.
     """
-    metrics = scorecard_metrics()
     agg = tx.groupBy("wallet_address").agg(*_seller_aggregates(with_alias)).filter(F.col("_sells") == 1)
-    alias = [F.col("wallet_alias")] if with_alias else []
-    return agg.select("wallet_address", *alias, *[metrics[c].alias(c) for c in SCORECARD_COLUMNS])
+    alias = ["wallet_alias"] if with_alias else []
+    return with_scorecard_metrics(agg).select("wallet_address", *alias, *SCORECARD_COLUMNS)
 
 
 def seller_metric(tx: DataFrame, metric: str) -> DataFrame:
@@ -247,9 +244,11 @@ def trailing_pnl_columns(horizons=DEFAULT_HORIZONS) -> list[Column]:
     return [r2(F.col(f"total_sell_{n}d") - F.col(f"total_buy_{n}d")).alias(f"pnl_{n}d") for n in horizons]
 
 
-def trailing_roi_columns(horizons=DEFAULT_HORIZONS) -> list[Column]:
-    return [ratio_r2(F.col(f"total_sell_{n}d") - F.col(f"total_buy_{n}d"), F.col(f"total_buy_{n}d"), 100)
-            .alias(f"roi_{n}d") for n in horizons]
+def with_trailing_roi(flows: DataFrame, horizons=DEFAULT_HORIZONS) -> DataFrame:
+    """Add ``roi_Nd = r2(100 * (sell - buy) / buy)`` for each horizon; NULL when nothing was bought."""
+    return with_ratios(flows, {
+        f"roi_{n}d": (F.col(f"total_sell_{n}d") - F.col(f"total_buy_{n}d"), F.col(f"total_buy_{n}d"), 100)
+        for n in horizons})
 
 
 def trailing_pnl(flows: DataFrame, horizons=DEFAULT_HORIZONS) -> DataFrame:
@@ -259,7 +258,7 @@ def trailing_pnl(flows: DataFrame, horizons=DEFAULT_HORIZONS) -> DataFrame:
 
 def trailing_roi(flows: DataFrame, horizons=DEFAULT_HORIZONS) -> DataFrame:
     """Rounded trailing ROI ``r2(100 * (sell - buy) / buy)``; NULL when nothing was bought."""
-    return flows.select("wallet_address", *trailing_roi_columns(horizons))
+    return with_trailing_roi(flows, horizons).select("wallet_address", *[f"roi_{n}d" for n in horizons])
 
 
 def trailing_flows_cte(as_of: str) -> str:

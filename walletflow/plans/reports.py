@@ -33,8 +33,10 @@ def _trailing_report(tx: DataFrame, as_of: str | None, kind: str) -> DataFrame:
                         .cast(W.SUM_SOL).alias(f"total_{side}_{n}d"))
     aggs.append(W.latest_alias_column().alias("wallet_alias"))
     flows = tx.groupBy("wallet_address").agg(*aggs)
-    cols = W.trailing_pnl_columns() if kind == "pnl" else W.trailing_roi_columns()
-    return flows.select("wallet_address", "wallet_alias", *cols)
+    if kind == "pnl":
+        return flows.select("wallet_address", "wallet_alias", *W.trailing_pnl_columns())
+    return W.with_trailing_roi(flows).select("wallet_address", "wallet_alias",
+                                             *[f"roi_{n}d" for n in W.DEFAULT_HORIZONS])
 
 
 def wallet_pnl(tx: DataFrame, as_of: str | None = None) -> DataFrame:

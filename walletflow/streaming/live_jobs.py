@@ -64,12 +64,12 @@ def appended_since_seed(spark: SparkSession, run: LiveRun, seed_ids: DataFrame)
 def _live(spark: SparkSession, root: str, name: str, refresh=None) -> tuple[LiveRun, DataFrame]:
     channel_id, self_id = channel_of(spark, root)
     run = prepare_live_run(spark, root, name)
-    seed_ids = _snapshot_ids(spark, run, "seed")
+    seed_ids = snapshot_ids(spark, run, "seed")
     drain_live(spark, run, open_folder(spark, root).live_messages, channel_id, self_id, refresh=refresh)
     return run, seed_ids
 
 
-def _snapshot_ids(spark: SparkSession, run: LiveRun, label: str) -> DataFrame:
+def snapshot_ids(spark: SparkSession, run: LiveRun, label: str) -> DataFrame:
     """Row ids of the ledger as it is now, written aside so later appends do not change them."""
     path = f"{run.workspace}/ids_{label}"
     read_ledger(spark, run.ledger_path).select("id").write.mode("overwrite").parquet(path)
@@ -138,10 +138,10 @@ def run_merge_backfill_and_live(spark: SparkSession, root: str) -> DataFrame:
     """History load, then live ingest against the ledger the load left, into one ledger."""
     channel_id, self_id = channel_of(spark, root)
     run = prepare_live_run(spark, root, "merge")
-    before = _snapshot_ids(spark, run, "seed")
+    before = snapshot_ids(spark, run, "seed")
     backfill = ingest_backfill(spark, messages_of(spark, root), run.ledger_path, run.rejects_path,
                                f"{run.workspace}/backfill-staging", channel_id)
-    after_backfill = _snapshot_ids(spark, run, "after_backfill")
+    after_backfill = snapshot_ids(spark, run, "after_backfill")
     drain_live(spark, run, open_folder(spark, root).live_messages, channel_id, self_id)
     live_rows = appended_since_seed(spark, run, after_backfill)
     backfill_rows = backfill.appended.join(before, "id", "left_anti")
@@ -159,7 +159,7 @@ def run_concurrent_ingest(spark: SparkSession, root: str) -> DataFrame:
     """
     channel_id, self_id = channel_of(spark, root)
     run = prepare_live_run(spark, root, "concurrent")
-    before = _snapshot_ids(spark, run, "seed")
+    before = snapshot_ids(spark, run, "seed")
     lock = threading.Lock()
     errors: list[BaseException] = []
     backfill_ids: list[DataFrame] = []

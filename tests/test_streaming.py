@@ -116,17 +116,50 @@ def test_history_then_live_stores_each_message_once(spark, sf001):
     assert {r[0] for r in merged.select("source").distinct().collect()} <= {"backfill", "live"}
 
 
-def test_live_reports_equal_batch_reports(spark, sf001):
-    from walletflow.plans.reports import wallet_summary
+@pytest.mark.parametrize("report", ["wallet_summary", "wallet_pnl", "wallet_roi"])
+def test_live_reports_equal_batch_reports(spark, sf001, report):
+    from walletflow.plans import reports as R
     channel_id, self_id = channel_of(spark, sf001)
     ledger = ledger_of(spark, sf001)
     out = classify_load(deliveries(spark, sf001), ledger, channel_id, "live", self_id)
     combined = ledger.unionByName(appended_rows(out).drop("trade_date"))
-    expected = sorted(tuple(r) for r in wallet_summary(combined).collect())
-    got = sorted(tuple(r) for r in L.run_live_wallet_summary(spark, sf001).collect())
+    batch = {"wallet_summary": lambda tx: R.wallet_summary(tx),
+             "wallet_pnl": lambda tx: R.wallet_pnl(tx, R.REPORT_AS_OF),
+             "wallet_roi": lambda tx: R.wallet_roi(tx, R.REPORT_AS_OF)}[report]
+    expected = [tuple(r) for r in batch(combined).collect()]
+    got = [tuple(r) for r in getattr(L, f"run_live_{report}")(spark, sf001).collect()]
     assert got == expected
 
 
+def test_report_state_over_many_batches(spark, sf001, workdir):
+    from walletflow.plans import reports as R
+    from walletflow.streaming.live_reports import LiveReportState
+    channel_id, self_id = channel_of(spark, sf001)
+    landing = f"{workdir}/landing"
+    land_in_chunks(deliveries(spark, sf001), landing, 6)
+    ledger = f"{workdir}/ledger"
+    seed_ledger(spark, f"{sf001}/wallet_transactions.parquet", ledger)
+    state = LiveReportState(f"{workdir}/state", R.REPORT_AS_OF)
+    state.initialize(spark, read_ledger(spark, ledger))
+    q = start_live_ingest(spark, landing, ledger, f"{workdir}/rejects", f"{workdir}/checkpoint",
+                          f"{workdir}/staging", channel_id, self_id, trigger={"availableNow": True},
+                          max_files_per_trigger=1, refresh=state.update)
+    run_until_drained(q)
+    final = read_ledger(spark, ledger).drop("trade_date")
+    assert [tuple(r) for r in state.wallet_summary(spark).collect()] == \
+        [tuple(r) for r in R.wallet_summary(final).collect()]
+    assert [tuple(r) for r in state.wallet_roi(spark).collect()] == \
+        [tuple(r) for r in R.wallet_roi(final, R.REPORT_AS_OF).collect()]
+    # A retried batch folds in the same rows again without double counting.
+    from walletflow.plans.ingest import appended_rows as rows_of
+    version = f"{workdir}/state/partials/batch=2"
+    before = sorted(tuple(r) for r in spark.read.parquet(version).collect())
+    rows = spark.read.parquet(f"{workdir}/staging/batch=2/outcome")
+    state.update(spark, 2, rows_of(rows))
+    assert sorted(tuple(r) for r in spark.read.parquet(version).collect()) == before
+    assert len(before) > 0
+
+
 def test_concurrent_loads_store_each_message_once(spark, sf001):
     both = L.run_concurrent_ingest(spark, sf001)
     assert both.select("message_id").distinct().count() == both.count()

@@ -10,7 +10,8 @@ plan in live mode inside ``foreachBatch``:
    reuses it, so its rejects do not turn into duplicates);
 3. append the new rows, skipping any a failed earlier attempt of the same
    batch already appended, and write the batch's rejects partition;
-4. optionally refresh reports, then record the batch as committed.
+4. optionally refresh reports from the batch's rows, then record the batch
+   as committed.
 
 The ledger lookup is pruned to the trade dates of the batch: a message's
 ledger row lives in the partition of its creation date, and a redelivery
@@ -37,7 +38,7 @@ from walletflow.session import path_exists, write_marker
 from walletflow.sources.ledger import materialize, read_ledger, write_ledger_rows
 from walletflow.sources.messages import stream_messages
 
-RefreshFn = Callable[[SparkSession, int], None]
+RefreshFn = Callable[[SparkSession, int, DataFrame], None]
 
 
 def _ledger_on_dates(spark: SparkSession, ledger_path: str, batch: DataFrame) -> DataFrame | None:
@@ -83,14 +84,16 @@ class LiveIngestSink:
                 ledger = _ledger_on_dates(spark, self.ledger_path, batch)
                 outcome = materialize(
                     classify_load(batch, ledger, self.channel_id, "live", self.self_id, self.policy), outcome_path)
-            new = appended_rows(outcome)
+            # The batch's rows: new against the ledger as it was before the batch.
+            batch_rows = appended_rows(outcome)
+            to_write = batch_rows
             current = _ledger_on_dates(spark, self.ledger_path, outcome.filter(F.col("reject_reason").isNull()))
             if current is not None:
-                new = new.join(stored_message_ids(current), "message_id", "left_anti")
-            write_ledger_rows(new, self.ledger_path)
+                to_write = batch_rows.join(stored_message_ids(current), "message_id", "left_anti")
+            write_ledger_rows(to_write, self.ledger_path)
             write_rejects(rejected_rows(outcome), self.rejects_path, f"{self.load_prefix}-{batch_id}")
             if self.refresh is not None:
-                self.refresh(spark, batch_id)
+                self.refresh(spark, batch_id, batch_rows)
             write_marker(spark, committed, str(batch_id))
 
 

@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 
 from walletflow.plans.catalog import channel_of, messages_of, open_folder
 from walletflow.plans.ingest import ingest_backfill, read_rejects
-from walletflow.plans.reports import REPORT_AS_OF, wallet_pnl, wallet_roi, wallet_summary
+from walletflow.plans.reports import REPORT_AS_OF
 from walletflow.schemas import LEDGER_TABLE_COLUMNS, MESSAGE_SCHEMA
 from walletflow.session import new_workspace
 from walletflow.sources.ledger import read_ledger, seed_ledger
 from walletflow.sources.messages import stream_messages
 from walletflow.streaming.live import run_until_drained, start_live_ingest
+from walletflow.streaming.live_reports import LiveReportState
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -104,34 +105,26 @@ def run_dedup_across_batches(spark: SparkSession, root: str) -> DataFrame:
     return staged.join(appended, "id", "left_semi").select("message_id", "ingest_seq", "embed_index")
 
 
-def _report_refresher(run: LiveRun, report, name: str):
-    path = f"{run.workspace}/reports/{name}"
-
-    def refresh(spark: SparkSession, batch_id: int) -> None:
-        report(read_ledger(spark, run.ledger_path)).write.mode("overwrite").parquet(path)
-
-    return refresh, path
-
-
-def _live_report(spark: SparkSession, root: str, name: str, report) -> DataFrame:
+def _live_report(spark: SparkSession, root: str, name: str, as_of: str) -> DataFrame:
+    """Drain the live stream while keeping per-wallet report totals current, then project a report."""
     channel_id, self_id = channel_of(spark, root)
     run = prepare_live_run(spark, root, f"live-{name}")
-    refresh, path = _report_refresher(run, report, name)
-    refresh(spark, -1)
-    drain_live(spark, run, open_folder(spark, root).live_messages, channel_id, self_id, refresh=refresh)
-    return spark.read.parquet(path)
+    state = LiveReportState(f"{run.workspace}/report_state", as_of)
+    state.initialize(spark, read_ledger(spark, run.ledger_path))
+    drain_live(spark, run, open_folder(spark, root).live_messages, channel_id, self_id, refresh=state.update)
+    return getattr(state, name)(spark)
 
 
-def run_live_wallet_summary(spark: SparkSession, root: str) -> DataFrame:
-    return _live_report(spark, root, "wallet_summary", wallet_summary)
+def run_live_wallet_summary(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF) -> DataFrame:
+    return _live_report(spark, root, "wallet_summary", as_of)
 
 
 def run_live_wallet_pnl(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF) -> DataFrame:
-    return _live_report(spark, root, "wallet_pnl", lambda tx: wallet_pnl(tx, as_of))
+    return _live_report(spark, root, "wallet_pnl", as_of)
 
 
 def run_live_wallet_roi(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF) -> DataFrame:
-    return _live_report(spark, root, "wallet_roi", lambda tx: wallet_roi(tx, as_of))
+    return _live_report(spark, root, "wallet_roi", as_of)
 
 
 def run_merge_backfill_and_live(spark: SparkSession, root: str) -> DataFrame:

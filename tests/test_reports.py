@@ -7,6 +7,7 @@ import pytest
 
 from helpers import as_text, ledger_df, sorted_rows
 from walletflow.operators import holds as H
+from walletflow.operators import tokens as T
 from walletflow.operators import wallets as W
 from walletflow.plans import reports as R
 
@@ -127,6 +128,7 @@ REPORT_SQL = {
     "hold_time_stats": (R.run_hold_time_stats, H.HOLD_TIME_STATS_SQL),
     "filter_action": (R.run_filter_action, W.FILTER_ACTION_SELL_SQL),
     "scan_transactions": (R.run_scan_transactions, W.SCAN_TRANSACTIONS_SQL),
+    "token_activity": (R.run_token_activity, T.TOKEN_ACTIVITY_SQL),
 }
 
 

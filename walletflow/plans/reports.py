@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from walletflow.operators import wallets as W
 from walletflow.operators.holds import approx_hold_time_quantiles, hold_time_stats, hold_times
+from walletflow.operators.tokens import token_activity
 from walletflow.plans.catalog import ledger_of
 
 REPORT_AS_OF = W.REPORT_AS_OF
@@ -187,3 +188,7 @@ def run_hold_time_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def run_approx_hold_time_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return approx_hold_time_quantiles(hold_times(ledger_of(spark, root)))
+
+
+def run_token_activity(spark: SparkSession, root: str) -> DataFrame:
+    return token_activity(ledger_of(spark, root))

@@ -27,9 +27,11 @@ MARKET_CAP_PATTERN = r"(?U)\*\*MC\*\*: \$(\d+\.\d+[KM]?)"
 SOLD_PERCENT_PATTERN = "(?U)➖" + r"Sold: (\d+)%"
 PNL_PATTERN = "(?U)\U0001F4C8" + r"PnL: \*\*([\d.+-]+)\*\* SOL"
 
-# Market cap split into whole part, fraction and magnitude suffix (K, M or B), for the
-# suffix policies of `normalize_market_cap`.
-MARKET_CAP_SUFFIX_PATTERN = r"(?U)\*\*MC\*\*: \$(\d+)\.(\d+)([KMB]?)"
+# Market cap with any magnitude suffix (K, M or B), for the suffix policies
+# of `normalize_market_cap`. It matches wherever MARKET_CAP_PATTERN does (both
+# need `**MC**: $` and a decimal number; the suffix is optional), so the
+# parsed text is this match with a B suffix dropped, and one search yields both.
+MARKET_CAP_SUFFIX_PATTERN = r"(?U)\*\*MC\*\*: \$(\d+\.\d+[KMB]?)"
 
 # A decimal number: optional sign, digits with at most one point, at least
 # one digit; any Unicode decimal digit counts.

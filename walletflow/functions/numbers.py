@@ -9,6 +9,9 @@ with n and d > 0 in millionths, n / d in hundredths is
 
 from __future__ import annotations
 
+import unicodedata
+from functools import lru_cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,15 +26,28 @@ def is_number(text: Column) -> Column:
     return text.rlike(NUMBER_SYNTAX)
 
 
+@lru_cache(maxsize=1)
+def _zero_digit_class() -> str:
+    """A regex class of every Unicode decimal digit whose value is zero.
+
+    Built by rule: decimal digits come in contiguous runs from zero to nine,
+    and the class holds the first of each run.
+    """
+    zeros = [chr(c) for c in range(0x110000)
+             if unicodedata.category(chr(c)) == "Nd" and unicodedata.digit(chr(c)) == 0]
+    return "[" + "".join(zeros) + "]"
+
+
 def is_zero_number(text: Column) -> Column:
     """True when the text is a number whose every digit is zero (any script).
 
     Decided digit by digit, so a value such as 0.0000004 is never zero
     however many places it has.
     """
-    digits = F.split(text, "")
-    nonzero = F.exists(digits, lambda c: F.coalesce(c.try_cast("decimal(1,0)") != 0, F.lit(False)))
-    return is_number(text) & ~nonzero
+    digits = F.regexp_replace(text, r"(?U)\D", "")
+    exact = is_number(text) & (F.regexp_replace(digits, _zero_digit_class(), "") == "")
+    # A value that reads as a non-zero decimal is not zero; only the rest needs the digit test.
+    return F.when(F.coalesce(text.try_cast("decimal(38,18)") != 0, F.lit(False)), F.lit(False)).otherwise(exact)
 
 
 def to_decimal(text: Column, precision: int, scale: int) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from walletflow.functions import grammar as G
+from walletflow.functions.market_cap import market_cap_columns, market_cap_match
 
 PARSED_COLUMNS = ["message_id", "ingest_seq", "embed_index", "timestamp", "action", "wallet_address",
                   "wallet_alias", "contract_address", "ticker", "amount_sol", "amount_usd", "market_cap",
@@ -31,9 +32,14 @@ def pnl_text(text: Column) -> Column:
     return first_match(text, G.PNL_PATTERN)
 
 
-def alert_fields(text: Column, created_at: Column) -> dict[str, Column]:
-    """Column expressions for every alert field of one embed text."""
+def alert_fields(text: Column, created_at: Column, mc_match: Column | None = None) -> dict[str, Column]:
+    """Column expressions for every alert field of one embed text.
+
+    ``mc_match`` is the market-cap match with its suffix (`market_cap_match`),
+    when the caller already has it.
+    """
     contract = first_match(text, G.CONTRACT_PATTERN)
+    market_cap = market_cap_columns(mc_match if mc_match is not None else market_cap_match(text))["parsed_text"]
     return {
         # Message creation time as a UTC wall clock (the session zone is UTC).
         "timestamp": created_at.cast("timestamp_ntz"),
@@ -46,7 +52,8 @@ def alert_fields(text: Column, created_at: Column) -> dict[str, Column]:
         "ticker": F.coalesce(first_match(text, G.TICKER_PATTERN), contract),
         "amount_sol": amount_sol_text(text),
         "amount_usd": F.regexp_replace(first_match(text, G.AMOUNT_USD_PATTERN), ",", ""),
-        "market_cap": first_match(text, G.MARKET_CAP_PATTERN),
+        # Same first match as MARKET_CAP_PATTERN, read from the suffix-aware search.
+        "market_cap": market_cap,
         "sold_percent": first_match(text, G.SOLD_PERCENT_PATTERN),
         "pnl": pnl_text(text),
     }

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from walletflow.functions import grammar as G
+from walletflow.functions.market_cap import market_cap_columns, market_cap_match
 from walletflow.functions.numbers import is_number, is_zero_number, to_decimal
 from walletflow.operators.messages import is_bad_number
 
@@ -45,8 +46,8 @@ def missing_fields(row_cols: dict[str, Column] | None = None) -> Column:
             missing = value.isNull() | (value == "") | is_zero_number(value)
         else:
             missing = value.isNull() | (value == "")
-        checks.append(F.when(missing, F.lit(name)))
-    return F.array_compact(F.array(*checks))
+        checks.append(F.when(missing, F.array(F.lit(name))).otherwise(F.array().cast("array<string>")))
+    return F.concat(*checks)
 
 
 def require_fields(parsed: DataFrame) -> DataFrame:
@@ -55,58 +56,29 @@ def require_fields(parsed: DataFrame) -> DataFrame:
             .withColumn("passes", F.size("missing_fields") == 0))
 
 
-def market_cap_columns(description: Column) -> dict[str, Column]:
-    """Market-cap text and its value under each suffix policy.
-
-    * ``live``: the number when there is no suffix or suffix B, NULL for K or M.
-    * ``backfill``: the number, whatever the suffix.
-    * ``scaled``: the number times 1,000 (K), 1,000,000 (M) or 1,000,000,000 (B).
-
-    Values are read from the text as exact decimals and rounded once, half
-    away from zero, to decimal(20,2); a value that does not fit is NULL.
-    """
-    whole = F.nullif(F.regexp_extract(description, G.MARKET_CAP_SUFFIX_PATTERN, 1), F.lit(""))
-    fraction = F.regexp_extract(description, G.MARKET_CAP_SUFFIX_PATTERN, 2)
-    suffix = F.regexp_extract(description, G.MARKET_CAP_SUFFIX_PATTERN, 3)
-    number_text = F.concat(whole, F.lit("."), fraction)
-    number = to_decimal(number_text, 20, 2)
-    scaled = F.when(suffix == "", number_text)
-    for s, mult in G.SUFFIX_MULTIPLIERS.items():
-        places = len(str(mult)) - 1
-        scaled = scaled.when(suffix == s, _shift_text(whole, fraction, places))
-    return {
-        "market_cap_text": F.when(whole.isNotNull(), F.concat(number_text, suffix)),
-        "mc_live": F.when(whole.isNotNull() & suffix.isin("", "B"), number),
-        "mc_backfill": F.when(whole.isNotNull(), number),
-        "mc_scaled": F.when(whole.isNotNull(), to_decimal(scaled, 20, 2)),
-    }
-
-
-def _shift_text(whole: Column, fraction: Column, places: int) -> Column:
-    """Decimal text ``whole.fraction`` with the point moved ``places`` digits right."""
-    head = F.substring(F.rpad(fraction, places, "0"), 1, places)
-    tail = F.substring(fraction, places + 1, 1 << 30)
-    return F.concat(whole, head, F.lit("."), F.when(tail == "", F.lit("0")).otherwise(tail))
-
-
 def normalize_market_cap(embeds: DataFrame) -> DataFrame:
     """Market-cap text to a number under each of the three suffix policies.
 
     Embeds without a market-cap match give no row.
     """
-    mc = market_cap_columns(F.col("description"))
+    mc = market_cap_columns(market_cap_match(F.col("description")))
     return (embeds.select("message_id", "ingest_seq", "embed_index",
                           *[mc[k].alias(k) for k in ("market_cap_text", "mc_live", "mc_backfill", "mc_scaled")])
             .filter(F.col("market_cap_text").isNotNull()))
 
 
-def typed_columns(policy: str = "scaled") -> dict[str, Column]:
-    """Typed ledger values of parsed text columns (``description`` needed for market cap)."""
+def typed_columns(policy: str = "scaled", mc_match: Column | None = None) -> dict[str, Column]:
+    """Typed ledger values of parsed text columns.
+
+    The market cap is read from ``mc_match`` (see `market_cap_match`); by
+    default it is searched in the ``description`` column.
+    """
     if policy not in MARKET_CAP_POLICIES:
         raise ValueError(f"unknown market-cap policy {policy!r}")
     typed = {name: to_decimal(F.col(name), p, s) for name, (p, s) in DECIMAL_FIELDS.items()
              if name != "market_cap"}
-    typed["market_cap"] = market_cap_columns(F.col("description"))[f"mc_{policy}"]
+    match = mc_match if mc_match is not None else market_cap_match(F.col("description"))
+    typed["market_cap"] = market_cap_columns(match)[f"mc_{policy}"]
     typed["ticker"] = F.substring(F.col("ticker"), 1, G.TICKER_MAX_LENGTH)
     return typed
 
@@ -121,22 +93,22 @@ def conform_types(parsed: DataFrame, policy: str = "scaled") -> DataFrame:
                          *[typed[n].alias(n) for n in DECIMAL_FIELDS])
 
 
-def overflow(policy: str = "scaled") -> Column:
+def overflow(policy: str = "scaled", mc_match: Column | None = None) -> Column:
     """True when a field present as text has no typed value (too large or not a number)."""
-    typed = typed_columns(policy)
+    typed = typed_columns(policy, mc_match)
     text_of = {name: F.col(name) for name in DECIMAL_FIELDS}
     text_of["market_cap"] = F.col("market_cap")
     checks = [text_of[n].isNotNull() & typed[n].isNull() for n in DECIMAL_FIELDS]
     return reduce(lambda a, b: a | b, checks)
 
 
-def validity_flags(policy: str = "scaled") -> dict[str, Column]:
+def validity_flags(policy: str = "scaled", mc_match: Column | None = None) -> dict[str, Column]:
     """The validation outcome of a parsed row, field by field."""
     missing = missing_fields()
     return {
         "bad_number": is_bad_number(F.col("amount_sol"), F.col("pnl")),
         "missing_fields": missing,
-        "overflow": overflow(policy) | ~F.coalesce(F.col("action").isin("BUY", "SELL"), F.lit(False)),
+        "overflow": overflow(policy, mc_match) | ~F.coalesce(F.col("action").isin("BUY", "SELL"), F.lit(False)),
     }
 
 

@@ -207,8 +207,9 @@ def ledger_drift(ledger: DataFrame, fresh: DataFrame) -> DataFrame:
         "message_id", *[F.col(c).alias(f"s_{c}") for c in DRIFT_FIELDS])
     parsed = fresh.select("message_id", *[F.col(c).alias(f"p_{c}") for c in DRIFT_FIELDS])
     joined = stored.join(parsed, "message_id", "inner")
-    differing = F.array_compact(F.array(*[
-        F.when(~F.col(f"s_{c}").eqNullSafe(F.col(f"p_{c}")), F.lit(c)) for c in DRIFT_FIELDS]))
+    differing = F.concat(*[
+        F.when(~F.col(f"s_{c}").eqNullSafe(F.col(f"p_{c}")), F.array(F.lit(c))).otherwise(F.array().cast("array<string>"))
+        for c in DRIFT_FIELDS])
     return (joined.select("message_id", differing.alias("differing"))
             .filter(F.size("differing") > 0))
 

@@ -26,7 +26,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from walletflow.operators.dedup import stored_message_ids
-from walletflow.operators.messages import explode_embeds, filter_channel, filter_own_messages, is_noise
+from walletflow.functions.market_cap import market_cap_match
+from walletflow.operators.messages import filter_channel, filter_own_messages, is_noise
 from walletflow.operators.parse import alert_fields
 from walletflow.operators.quality import DECIMAL_FIELDS, typed_columns, validity_flags
 from walletflow.schemas import LEDGER_COLUMNS, REJECT_COLUMNS, REJECT_TABLE_SCHEMA, TYPED_ALERT_COLUMNS
@@ -40,21 +41,27 @@ OUTCOME_COLUMNS = TYPED_ALERT_COLUMNS + ["created_at", "id", "reject_reason", "m
 
 
 def _typed_embeds(embeds: DataFrame, policy: str) -> DataFrame:
-    """Parse and type every embed in one projection, keeping the validation flags."""
-    fields = alert_fields(F.col("description"), F.col("created_at"))
+    """Parse and type every embed in one projection, keeping the validation flags.
+
+    Rows whose ``description`` is NULL pass through with NULL fields (they
+    stand for messages without embeds).
+    """
+    desc = F.col("description")
+    fields = alert_fields(desc, F.col("created_at"))
     parsed = embeds.select("message_id", "ingest_seq", "embed_index", "created_at", "description",
-                           *[c.alias(n) for n, c in fields.items()])
-    flags = validity_flags(policy)
-    typed = typed_columns(policy)
+                           market_cap_match(desc).alias("_mc"), *[c.alias(n) for n, c in fields.items()])
+    flags = validity_flags(policy, F.col("_mc"))
+    typed = typed_columns(policy, F.col("_mc"))
     return parsed.select(
         "message_id", "ingest_seq", "embed_index", "created_at", "timestamp", "wallet_address",
         "wallet_alias", "contract_address", "action",
         typed["ticker"].alias("ticker"),
         *[typed[n].alias(n) for n in DECIMAL_FIELDS],
-        is_noise(F.col("description")).alias("_noise"),
+        is_noise(desc).alias("_noise"),
         flags["bad_number"].alias("_bad_number"),
         flags["missing_fields"].alias("missing_fields"),
-        flags["overflow"].alias("_overflow"))
+        flags["overflow"].alias("_overflow"),
+        desc.isNull().alias("_no_embeds"))
 
 
 def classify_load(messages: DataFrame, ledger: DataFrame | None, channel_id: int, mode: str = "backfill",
@@ -72,11 +79,16 @@ def classify_load(messages: DataFrame, ledger: DataFrame | None, channel_id: int
     if mode == "live" and self_id is not None:
         msgs = filter_own_messages(msgs, self_id)
 
-    no_embeds = (msgs.filter(F.col("embeds").isNull() | (F.size("embeds") == 0))
-                 .select("message_id", "ingest_seq", F.lit(None).cast("int").alias("embed_index"),
-                         "created_at", F.lit("no_embeds").alias("reject_reason")))
-
-    rows = _typed_embeds(explode_embeds(msgs), policy).repartition("message_id")
+    # One scan: posexplode_outer keeps a NULL row for a message without embeds.
+    exploded = msgs.select("message_id", "ingest_seq", "created_at",
+                           F.posexplode_outer("embeds").alias("embed_index", "embed"))
+    description = F.col("embed.description")
+    has_text = description.isNotNull() & (F.length(description) > 0)
+    inputs = (exploded.filter(F.col("embed_index").isNull() | has_text)
+              .select("message_id", "ingest_seq",
+                      F.col("embed_index").cast("int").alias("embed_index"), "created_at",
+                      description.alias("description")))
+    rows = _typed_embeds(inputs, policy).repartition("message_id")
     if mode == "live":
         stop = F.col("_noise") | F.col("_bad_number")
         first_stop = F.min(F.when(stop, F.col("embed_index"))).over(
@@ -84,7 +96,8 @@ def classify_load(messages: DataFrame, ledger: DataFrame | None, channel_id: int
         after_stop = first_stop.isNotNull() & (F.col("embed_index") > first_stop)
     else:
         after_stop = F.lit(False)
-    reason = (F.when(after_stop, F.lit("after_stop"))
+    reason = (F.when(F.col("_no_embeds"), F.lit("no_embeds"))
+              .when(after_stop, F.lit("after_stop"))
               .when(F.col("_noise"), F.lit("noise"))
               .when(F.col("_bad_number"), F.lit("bad_number"))
               .when(F.size("missing_fields") > 0, F.lit("missing_required"))
@@ -102,20 +115,13 @@ def classify_load(messages: DataFrame, ledger: DataFrame | None, channel_id: int
         rows = rows.withColumn("_stored", F.lit(None).cast("boolean"))
     is_new = F.col("_first") & F.col("_stored").isNull()
     final_reason = F.coalesce(F.col("_reason"), F.when(~is_new, F.lit("duplicate")))
-    classified = rows.select(
+    return rows.select(
         *TYPED_ALERT_COLUMNS, "created_at",
         F.when(is_new, F.expr("uuid()")).alias("id"),
         final_reason.alias("reject_reason"),
         F.when(final_reason == "missing_required", F.col("missing_fields"))
          .otherwise(F.array().cast("array<string>")).alias("missing_fields"))
 
-    empty = no_embeds.select(
-        "message_id", "ingest_seq", "embed_index",
-        *[F.lit(None).cast(classified.schema[c].dataType).alias(c) for c in TYPED_ALERT_COLUMNS[3:]],
-        "created_at", F.lit(None).cast("string").alias("id"), "reject_reason",
-        F.array().cast("array<string>").alias("missing_fields"))
-    return classified.unionByName(empty)
-
 
 def appended_rows(outcome: DataFrame) -> DataFrame:
     """The ledger rows of a classified load, with ``trade_date``."""

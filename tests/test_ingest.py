@@ -226,3 +226,11 @@ def test_archive_cursor_is_pushed_down(spark, sf001):
     df = A.run_scan_message_archive(spark, sf001, before_id=A.RESUME_SPLIT_ID)
     assert df.filter(F.col("message_id") >= A.RESUME_SPLIT_ID).count() == 0
     assert "LessThan(message_id," in df._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_operator_chain_equals_classification(spark, data_root, folder):
+    root = f"{data_root}/{folder}"
+    by_window = A.run_first_per_message_by_window(spark, root)
+    by_plan = A.run_first_per_message(spark, root)
+    assert sorted(map(tuple, by_window.collect())) == sorted(map(tuple, by_plan.collect()))

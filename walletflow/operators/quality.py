@@ -118,14 +118,21 @@ def enforce_constraints(parsed: DataFrame, policy: str = "scaled") -> DataFrame:
     A row survives when no required field is missing, the action is BUY or
     SELL, the SOL and PnL texts are numbers wherever present and every field
     present as text has a typed value. ``parsed`` must carry ``description``.
+
+    The typed row and its verdict are emitted together through
+    ``inline(array(struct(...)))``, so the filter stays above them instead of
+    being pushed down with a second copy of every expression.
     """
-    flags = validity_flags(policy)
-    typed = typed_columns(policy)
+    staged = parsed.withColumn("_mc", market_cap_match(F.col("description")))
+    flags = validity_flags(policy, F.col("_mc"))
+    typed = typed_columns(policy, F.col("_mc"))
     ok = (~flags["bad_number"]) & (F.size(flags["missing_fields"]) == 0) & ~flags["overflow"]
-    return (parsed.filter(ok)
-            .select("message_id", "ingest_seq", "embed_index", "timestamp", "wallet_address", "wallet_alias",
-                    "contract_address", "action", typed["ticker"].alias("ticker"),
-                    *[typed[n].alias(n) for n in DECIMAL_FIELDS]))
+    row = F.struct(*[F.col(c) for c in ("message_id", "ingest_seq", "embed_index", "timestamp", "wallet_address",
+                                        "wallet_alias", "contract_address", "action")],
+                   typed["ticker"].alias("ticker"), *[typed[n].alias(n) for n in DECIMAL_FIELDS],
+                   ok.alias("_ok"))
+    checked = staged.select(F.inline(F.array(row)))
+    return checked.filter(F.col("_ok")).drop("_ok")
 
 
 def assign_row_id(rows: DataFrame) -> DataFrame:

@@ -109,12 +109,13 @@ LEFT JOIN latest_alias a USING (wallet_address)"""
 def _seller_aggregates(with_alias: bool) -> list[Column]:
     aggs = [
         F.max(is_sell().cast("int")).alias("_sells"),
-        F.count_distinct(F.when(is_sell() & (F.col("pnl") > 0), F.col("message_id"))).alias("successful_sells"),
-        F.count_distinct(F.when(is_sell(), F.col("message_id"))).alias("total_sells"),
+        # FILTER clauses on one distinct column share one Expand projection.
+        F.expr("count(DISTINCT message_id) FILTER (WHERE action = 'SELL' AND pnl > 0)").alias("successful_sells"),
+        F.expr("count(DISTINCT message_id) FILTER (WHERE action = 'SELL')").alias("total_sells"),
         F.count(F.when(is_buy(), F.lit(1))).alias("buy_rows"),
         F.sum(F.when(is_buy(), F.col("amount_sol")).otherwise(zero_sol())).cast(SUM_SOL).alias("sol_bought"),
         F.sum(F.when(is_sell(), F.col("amount_sol")).otherwise(zero_sol())).cast(SUM_SOL).alias("sol_sold"),
-        F.count_distinct(F.when(is_sell(), F.col("contract_address"))).alias("total_contracts_traded"),
+        F.expr("count(DISTINCT contract_address) FILTER (WHERE action = 'SELL')").alias("total_contracts_traded"),
     ]
     if with_alias:
         aggs.append(latest_alias_column().alias("wallet_alias"))

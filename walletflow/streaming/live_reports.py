@@ -53,12 +53,12 @@ def initial_partials(ledger: DataFrame, as_of: str) -> DataFrame:
     """Per-wallet totals of a whole ledger (exact distinct counts)."""
     return ledger.groupBy("wallet_address").agg(
         F.max(W.is_sell().cast("int")).alias("_sells"),
-        F.count_distinct(F.when(W.is_sell() & (F.col("pnl") > 0), F.col("message_id"))).alias("successful_sells"),
-        F.count_distinct(F.when(W.is_sell(), F.col("message_id"))).alias("total_sells"),
+        F.expr("count(DISTINCT message_id) FILTER (WHERE action = 'SELL' AND pnl > 0)").alias("successful_sells"),
+        F.expr("count(DISTINCT message_id) FILTER (WHERE action = 'SELL')").alias("total_sells"),
         F.count(F.when(W.is_buy(), F.lit(1))).alias("buy_rows"),
         F.sum(F.when(W.is_buy(), F.col("amount_sol")).otherwise(W.zero_sol())).cast(SUM_SOL).alias("sol_bought"),
         F.sum(F.when(W.is_sell(), F.col("amount_sol")).otherwise(W.zero_sol())).cast(SUM_SOL).alias("sol_sold"),
-        F.count_distinct(F.when(W.is_sell(), F.col("contract_address"))).alias("total_contracts_traded"),
+        F.expr("count(DISTINCT contract_address) FILTER (WHERE action = 'SELL')").alias("total_contracts_traded"),
         _alias_key(), *_trailing_sums(as_of))
 
 

@@ -234,3 +234,24 @@ def test_operator_chain_equals_classification(spark, data_root, folder):
     by_window = A.run_first_per_message_by_window(spark, root)
     by_plan = A.run_first_per_message(spark, root)
     assert sorted(map(tuple, by_window.collect())) == sorted(map(tuple, by_plan.collect()))
+
+
+def test_json_archive_round_trip(spark, sf001, workdir):
+    parquet = messages_of(spark, sf001)
+    parquet.write.mode("overwrite").json(f"{workdir}/messages_json")
+    from walletflow.sources.messages import scan_message_archive
+    back = scan_message_archive(spark, f"{workdir}/messages_json", format="json")
+    assert back.schema == parquet.schema
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, parquet.collect()), key=repr)
+
+
+def test_classification_independent_of_partitioning(spark, sf001):
+    channel_id, self_id = channel_of(spark, sf001)
+    ledger = ledger_of(spark, sf001)
+    key = lambda df: sorted(((r["message_id"], r["ingest_seq"], r["embed_index"], r["reject_reason"])
+                             for r in df.collect()), key=repr)
+    base = key(classify_load(messages_of(spark, sf001), ledger, channel_id, "live", self_id))
+    scattered = messages_of(spark, sf001).repartition(37)
+    assert key(classify_load(scattered, ledger.repartition(5), channel_id, "live", self_id)) == base
+    single = messages_of(spark, sf001).coalesce(1)
+    assert key(classify_load(single, ledger, channel_id, "live", self_id)) == base

@@ -16,10 +16,9 @@ from walletflow.operators.dedup import first_per_message, new_transactions
 from walletflow.operators.parse import parse_alerts
 from walletflow.operators.quality import (assign_row_id, conform_types, enforce_constraints, normalize_market_cap,
                                           require_fields)
-from walletflow.operators.wallets import seller_scorecard
 from walletflow.plans.catalog import channel_of, ledger_of, messages_of, open_folder
 from walletflow.plans.ingest import (LoadResult, appended_rows, classify_load, first_valid_per_message,
-                                     ingest_backfill, ingest_backfill_resumable, read_rejects, rejected_rows)
+                                     ingest_backfill, ingest_backfill_resumable, rejected_rows)
 from walletflow.plans.reports import wallet_summary
 from walletflow.schemas import LEDGER_TABLE_COLUMNS, TYPED_ALERT_COLUMNS
 from walletflow.session import new_workspace

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from walletflow.operators.dedup import new_transactions, stored_message_ids
+from walletflow.operators.dedup import new_transactions
 from walletflow.schemas import LEDGER_COLUMNS, LEDGER_SCHEMA, LEDGER_TABLE_COLUMNS, LEDGER_TABLE_SCHEMA
 from walletflow.session import path_exists
 

@@ -25,7 +25,6 @@ has one wins, in a batch or against the ledger.
 from __future__ import annotations
 
 import threading
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -126,7 +125,3 @@ def run_until_drained(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
-
-
-def new_load_id() -> str:
-    return uuid.uuid4().hex[:12]

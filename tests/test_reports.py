@@ -129,6 +129,7 @@ REPORT_SQL = {
     "filter_action": (R.run_filter_action, W.FILTER_ACTION_SELL_SQL),
     "scan_transactions": (R.run_scan_transactions, W.SCAN_TRANSACTIONS_SQL),
     "token_activity": (R.run_token_activity, T.TOKEN_ACTIVITY_SQL),
+    "wallet_token_summary": (R.run_wallet_token_summary, T.WALLET_TOKEN_SUMMARY_SQL),
 }
 
 

@@ -1,4 +1,4 @@
-"""Per-token activity over the ledger.
+"""Per-token reports over the ledger: daily token activity and per wallet-token summaries.
 
 A hot token traded by many wallets would put all of its rows in one group;
 the rows are therefore first summed per (token, day, wallet) - a
@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from walletflow.functions.numbers import r2
 from walletflow.operators.wallets import is_buy, is_sell, zero_sol
 from walletflow.schemas import SUM_SOL
 
@@ -55,3 +56,35 @@ SELECT contract_address, day, CAST(sum(rows) AS BIGINT) AS rows, CAST(sum(bought
        ELSE ROUND(CAST(max(sol_in + sol_out) AS DECIMAL(38,10)) / (sum(sol_in) + sum(sol_out)), 4) END
        AS DECIMAL(9,4)) AS top_wallet_share
 FROM per_wallet GROUP BY contract_address, day"""
+
+
+def wallet_token_summary(tx: DataFrame) -> DataFrame:
+    """Per wallet and token: trade counts, SOL bought and sold, net flow, reported PnL, first and last trade.
+
+    ``net_sol`` is r2(sold - bought) and ``reported_pnl`` the unrounded sum of
+    the alerts' own PnL figures over the sells (NULL when none reported one).
+    A hot wallet-token pair is summed map-side before its one final group.
+    """
+    out = (tx.groupBy("wallet_address", "contract_address")
+           .agg(F.count(F.when(is_buy(), F.lit(1))).alias("buys"),
+                F.count(F.when(is_sell(), F.lit(1))).alias("sells"),
+                F.sum(F.when(is_buy(), F.col("amount_sol")).otherwise(zero_sol())).cast(SUM_SOL).alias("sol_bought"),
+                F.sum(F.when(is_sell(), F.col("amount_sol")).otherwise(zero_sol())).cast(SUM_SOL).alias("sol_sold"),
+                F.sum(F.when(is_sell(), F.col("pnl"))).cast(SUM_SOL).alias("reported_pnl"),
+                F.min("timestamp").alias("first_trade"),
+                F.max("timestamp").alias("last_trade")))
+    return out.select("wallet_address", "contract_address", "buys", "sells", "sol_bought", "sol_sold",
+                      r2(F.col("sol_sold") - F.col("sol_bought")).alias("net_sol"), "reported_pnl",
+                      "first_trade", "last_trade")
+
+
+WALLET_TOKEN_SUMMARY_SQL = """SELECT wallet_address, contract_address,
+  CAST(count(*) FILTER (WHERE action = 'BUY') AS BIGINT) AS buys,
+  CAST(count(*) FILTER (WHERE action = 'SELL') AS BIGINT) AS sells,
+  CAST(COALESCE(SUM(CASE WHEN action = 'BUY' THEN amount_sol END), 0) AS DECIMAL(22,6)) AS sol_bought,
+  CAST(COALESCE(SUM(CASE WHEN action = 'SELL' THEN amount_sol END), 0) AS DECIMAL(22,6)) AS sol_sold,
+  CAST(ROUND(COALESCE(SUM(CASE WHEN action = 'SELL' THEN amount_sol END), 0)
+           - COALESCE(SUM(CASE WHEN action = 'BUY' THEN amount_sol END), 0), 2) AS DECIMAL(24,2)) AS net_sol,
+  CAST(SUM(CASE WHEN action = 'SELL' THEN pnl END) AS DECIMAL(22,6)) AS reported_pnl,
+  min(timestamp) AS first_trade, max(timestamp) AS last_trade
+FROM wallet_transactions GROUP BY wallet_address, contract_address"""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from walletflow.operators import wallets as W
 from walletflow.operators.holds import approx_hold_time_quantiles, hold_time_stats, hold_times
-from walletflow.operators.tokens import token_activity
+from walletflow.operators.tokens import token_activity, wallet_token_summary
 from walletflow.plans.catalog import ledger_of
 
 REPORT_AS_OF = W.REPORT_AS_OF
@@ -192,3 +192,7 @@ def run_approx_hold_time_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def run_token_activity(spark: SparkSession, root: str) -> DataFrame:
     return token_activity(ledger_of(spark, root))
+
+
+def run_wallet_token_summary(spark: SparkSession, root: str) -> DataFrame:
+    return wallet_token_summary(ledger_of(spark, root))

@@ -255,3 +255,16 @@ def test_classification_independent_of_partitioning(spark, sf001):
     assert key(classify_load(scattered, ledger.repartition(5), channel_id, "live", self_id)) == base
     single = messages_of(spark, sf001).coalesce(1)
     assert key(classify_load(single, ledger, channel_id, "live", self_id)) == base
+
+
+def test_timestamps_do_not_depend_on_session_zone(spark):
+    from datetime import datetime, timezone
+    created = datetime(2024, 12, 31, 23, 30, 0, 123456, tzinfo=timezone.utc)
+    rows = [message(1, [OK], created=created)]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        row = classify_load(messages_df(spark, rows), None, CHANNEL).collect()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert row["timestamp"] == datetime(2024, 12, 31, 23, 30, 0, 123456)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from walletflow.functions import grammar as G
 from walletflow.functions.market_cap import market_cap_columns, market_cap_match
+from walletflow.functions.times import utc_wall_clock
 
 PARSED_COLUMNS = ["message_id", "ingest_seq", "embed_index", "timestamp", "action", "wallet_address",
                   "wallet_alias", "contract_address", "ticker", "amount_sol", "amount_usd", "market_cap",
@@ -41,8 +42,8 @@ def alert_fields(text: Column, created_at: Column, mc_match: Column | None = Non
     contract = first_match(text, G.CONTRACT_PATTERN)
     market_cap = market_cap_columns(mc_match if mc_match is not None else market_cap_match(text))["parsed_text"]
     return {
-        # Message creation time as a UTC wall clock (the session zone is UTC).
-        "timestamp": created_at.cast("timestamp_ntz"),
+        # Message creation time as a UTC wall clock.
+        "timestamp": utc_wall_clock(created_at),
         "action": (F.when(text.contains(G.BUY_KEYWORD), F.lit("BUY"))
                    .when(text.contains(G.SELL_KEYWORD), F.lit("SELL"))),
         "wallet_address": first_match(text, G.WALLET_PATTERN),

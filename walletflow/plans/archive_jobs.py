@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from walletflow.functions.times import utc_date
 from walletflow.operators import messages as M
 from walletflow.operators.dedup import first_per_message, new_transactions
 from walletflow.operators.parse import parse_alerts
@@ -172,9 +173,9 @@ def run_resume_backfill(spark: SparkSession, root: str, split_id: int = RESUME_S
 def daily_ingest_quality(messages: DataFrame, outcome: DataFrame, channel_id: int) -> DataFrame:
     """Per UTC day of the history: messages seen, rows stored, inputs rejected and why."""
     seen = (M.filter_channel(messages, channel_id)
-            .groupBy(F.to_date("created_at").alias("day"))
+            .groupBy(utc_date(F.col("created_at")).alias("day"))
             .agg(F.count_distinct("message_id").alias("messages")))
-    per_day = (outcome.groupBy(F.to_date("created_at").alias("day"))
+    per_day = (outcome.groupBy(utc_date(F.col("created_at")).alias("day"))
                .agg(F.count(F.when(F.col("reject_reason").isNull(), F.lit(1))).alias("stored"),
                     F.count(F.col("reject_reason")).alias("rejected"),
                     F.sort_array(F.collect_set("reject_reason")).alias("reasons")))

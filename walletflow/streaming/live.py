@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from walletflow.functions.times import utc_date
 from walletflow.operators.dedup import stored_message_ids
 from walletflow.plans.ingest import appended_rows, classify_load, rejected_rows, write_rejects
 from walletflow.session import path_exists, write_marker
@@ -44,7 +45,7 @@ def _ledger_on_dates(spark: SparkSession, ledger_path: str, batch: DataFrame) ->
     """The ledger restricted to the batch's creation dates (static partition pruning)."""
     if not path_exists(spark, ledger_path):
         return None
-    days = [r["d"] for r in batch.select(F.to_date("created_at").alias("d")).distinct().collect()]
+    days = [r["d"] for r in batch.select(utc_date(F.col("created_at")).alias("d")).distinct().collect()]
     ledger = read_ledger(spark, ledger_path)
     if not days:
         return ledger.limit(0)

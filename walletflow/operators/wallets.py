@@ -91,13 +91,6 @@ def attach_latest_alias(report: DataFrame, tx: DataFrame) -> DataFrame:
     return report.join(latest_alias(tx), "wallet_address", "left")
 
 
-def sellers_with_alias(tx: DataFrame) -> DataFrame:
-    """Every wallet with a SELL row, with its latest alias over all its rows."""
-    return (tx.groupBy("wallet_address")
-            .agg(F.max(is_sell().cast("int")).alias("_sells"), latest_alias_column().alias("wallet_alias"))
-            .filter(F.col("_sells") == 1).select("wallet_address", "wallet_alias"))
-
-
 ATTACH_LATEST_ALIAS_SQL = f"""WITH {LATEST_ALIAS_CTE}
 SELECT s.wallet_address, a.wallet_alias
 FROM (SELECT DISTINCT wallet_address FROM wallet_transactions WHERE action = 'SELL') s

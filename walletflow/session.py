@@ -90,7 +90,14 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
 
 
 def read_marker(spark: SparkSession, path: str) -> str | None:
-    """Text of a marker file, or None when it does not exist."""
+    """Text of a marker file, or None when it does not exist (read directly, no Spark job)."""
     if not path_exists(spark, path):
         return None
-    return "\n".join(r.value for r in spark.read.text(path).collect())
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    stream = fs.open(hpath)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from walletflow.functions.grammar import NOISE_PHRASES
 from walletflow.functions.numbers import is_number
 from walletflow.operators.parse import amount_sol_text, pnl_text
-from walletflow.schemas import EMBED_COLUMNS
 
 
 def filter_channel(messages: DataFrame, channel_id: int) -> DataFrame:
@@ -73,8 +72,3 @@ def stop_at_first_skip(rows: DataFrame) -> DataFrame:
     return (rows.withColumn("_first_stop", first_stop)
             .filter(F.col("_first_stop").isNull() | (F.col("embed_index") < F.col("_first_stop")))
             .drop("_first_stop"))
-
-
-def embed_columns(df: DataFrame) -> DataFrame:
-    """Project onto the exploded-embed columns, in order."""
-    return df.select(*EMBED_COLUMNS)

@@ -140,11 +140,5 @@ def assign_row_id(rows: DataFrame) -> DataFrame:
     return rows.withColumn("id", F.expr("uuid()"))
 
 
-def is_valid_alert(policy: str = "scaled") -> Column:
-    """Boolean column: the parsed row passes every check of `enforce_constraints`."""
-    flags = validity_flags(policy)
-    return (~flags["bad_number"]) & (F.size(flags["missing_fields"]) == 0) & ~flags["overflow"]
-
-
 __all__ = ["require_fields", "normalize_market_cap", "conform_types", "enforce_constraints", "assign_row_id",
-           "missing_fields", "typed_columns", "validity_flags", "is_valid_alert", "is_number"]
+           "missing_fields", "typed_columns", "validity_flags", "is_number"]

@@ -298,10 +298,6 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
             .drop("_part", "_local", "_offset"))
 
 
-RANK_METRICS = ("roi_percentage", "win_rate", "avg_buy_amount_sol", "total_sol_bought", "total_sol_sold",
-                "total_sol_gain", "pnl_1d", "pnl_7d", "pnl_30d", "roi_1d", "roi_7d", "roi_30d")
-
-
 def rank_wallets(report: DataFrame, metric: str = "roi_percentage") -> DataFrame:
     """Rank a per-wallet report by a rounded metric: highest first, NULLs first, ties by wallet."""
     order = [F.col(metric).desc_nulls_first(), F.col("wallet_address").asc()]

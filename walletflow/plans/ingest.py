@@ -36,8 +36,6 @@ from walletflow.sources.ledger import materialize, read_ledger, with_trade_date,
 
 MODES = ("backfill", "live")
 
-# Columns of a classified load (one row per input).
-OUTCOME_COLUMNS = TYPED_ALERT_COLUMNS + ["created_at", "id", "reject_reason", "missing_fields"]
 
 
 def _typed_embeds(embeds: DataFrame, policy: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
@@ -38,7 +39,11 @@ def build_session(master: str | None = None, app_name: str = "walletflow",
 
 
 def apply_defaults(spark: SparkSession) -> None:
-    """Pin the settings walletflow needs on an existing session."""
+    """Pin the settings walletflow needs on an existing session.
+
+    Python workers look for the library where this process found it, unless the session says otherwise.
+    """
+    spark.sparkContext.environment.setdefault("PYTHONPATH", os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
     for key, value in SESSION_DEFAULTS.items():
         spark.conf.set(key, value)
 

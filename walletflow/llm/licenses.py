@@ -8,6 +8,8 @@ the nearest directory above it that holds a licence file.
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -89,7 +91,7 @@ def file_licenses(files: DataFrame, statements=STATEMENTS, path: str = "path", t
     unit_vectors = weighted.withColumn("weight", F.col("weight") / F.sqrt(F.sum(F.col("weight") ** 2).over(length)))
 
     is_license = F.coalesce(F.col("path").rlike(LICENSE_FILE), F.lit(False))
-    near = rows.where(F.lower("text").rlike(r"(?<![\p{L}\p{N}])(" + "|".join(signature) + r")(?![\p{L}\p{N}])"))
+    near = rows.where(reduce(or_, (F.lower("text").contains(word) for word in signature), F.lit(False)))
     units = near.select("path", F.posexplode(F.concat(
         F.split("text", "\n"), F.when(is_license, F.array("text")).otherwise(F.array()))).alias("unit", "line")).select(
         "path", "unit", F.expr(_WORDS.format("line")).alias("words")).where(

@@ -99,7 +99,10 @@ def rule_ledger(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     clean = docs.drop(*(c for c in docs.columns if c in (*MEASUREMENTS, "failed_rules")))
     bits = " | ".join(f"IF({rule.fails}, {1 << bit}L, 0L)" for bit, rule in enumerate(RULES))
-    return measure(clean, text).withColumn("failed_rules", F.expr(bits))
+    measured = measure(clean, text)
+    # Exploding a single value keeps filters on the bits above this step. Pushed below it, they would
+    # measure every text again for each mention of a measurement.
+    return measured.select("*", F.explode(F.array(F.expr(bits))).alias("failed_rules"))
 
 
 def passes(policy: str | tuple = CURRENT_POLICY, failed_rules: str = "failed_rules") -> Column:

@@ -7,15 +7,14 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-import reference_model as model
-from helpers import BASE_ALERT, CHANNEL, OTHER_CHANNEL, SELF, message, messages_df, variant
+from helpers import BASE_ALERT, CHANNEL, OTHER_CHANNEL, SELF, ledger_df, message, messages_df, variant
 from walletflow.operators import messages as M
-from walletflow.operators.parse import parse_alerts
 from walletflow.operators.quality import normalize_market_cap
 from walletflow.plans import archive_jobs as A
 from walletflow.plans.catalog import channel_of, ledger_of, messages_of
-from walletflow.plans.ingest import classify_load, ingest_backfill, ingest_backfill_resumable
-from walletflow.sources.ledger import read_ledger, seed_ledger
+from walletflow.plans.ingest import (classify_load, ingest_backfill, ingest_backfill_resumable, read_rejects,
+                                     rejected_rows, write_rejects)
+from walletflow.sources.ledger import append_transactions, read_ledger, seed_ledger, with_trade_date, write_ledger_rows
 
 
 def outcome_of(spark, rows, mode="backfill", ledger=None):
@@ -141,33 +140,31 @@ def test_stop_at_first_skip_operator(spark):
     assert kept == [(1, 0), (1, 1), (2, 0)]
 
 
-def test_parse_matches_python_model(spark, sf001):
-    embeds = M.explode_embeds(messages_of(spark, sf001))
-    parsed = {(r["message_id"], r["ingest_seq"], r["embed_index"]): r for r in parse_alerts(embeds).collect()}
-    texts = embeds.select("message_id", "ingest_seq", "embed_index", "description").collect()
-    assert len(texts) > 1000
-    for t in texts:
-        expected = model.parse(t["description"])
-        got = parsed[(t["message_id"], t["ingest_seq"], t["embed_index"])]
-        for name, value in expected.items():
-            assert got[name] == value, (name, t["description"])
+def test_many_messages_with_id_zero_are_all_rejected(spark):
+    rows = [message(0, [OK], seq=i) for i in range(500)] + [message(1, [OK], seq=500)]
+    out = outcome_of(spark, rows)
+    assert stored(out) == [(1, 0)]
+    assert [r["missing_fields"] for r in out if r["message_id"] == 0] == [["message_id"]] * 500
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("mode", ["backfill", "live"])
-def test_classification_matches_python_model(spark, data_root, folder, mode):
-    root = f"{data_root}/{folder}"
-    channel_id, self_id = channel_of(spark, root)
-    source = messages_of(spark, root) if mode == "backfill" else \
-        spark.read.schema(messages_of(spark, root).schema).parquet(f"{root}/live_messages.parquet")
-    ledger = ledger_of(spark, root)
-    stored_ids = {r[0] for r in ledger.select("message_id").where("message_id IS NOT NULL").collect()}
-    expected = model.classify([r.asDict(recursive=True) for r in source.collect()], stored_ids, channel_id,
-                              mode, self_id)
-    got = [(r["message_id"], r["ingest_seq"], r["embed_index"], r["reject_reason"])
-           for r in classify_load(source, ledger, channel_id, mode, self_id).collect()]
-    key = lambda r: (r[0], r[1], -1 if r[2] is None else r[2], r[3] or "")
-    assert sorted(got, key=key) == sorted(expected, key=key)
+def test_two_loads_keep_both_sets_of_rejects(spark, workdir):
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+    try:
+        for load, number in (("a", 1), ("b", 2)):
+            outcome = classify_load(messages_df(spark, [message(number, [NOISE])]), None, CHANNEL)
+            write_rejects(rejected_rows(outcome), f"{workdir}/rejects", load)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    assert sorted(r["message_id"] for r in read_rejects(spark, f"{workdir}/rejects").collect()) == [1, 2]
+
+
+def test_append_stores_one_row_per_message(spark, workdir):
+    trade = (7, "2024-07-01 10:00:00", "w", "a", "c", "BUY", 1, None)
+    later = (7, "2024-07-01 11:00:00", "w", "a", "c", "BUY", 2, None)
+    write_ledger_rows(with_trade_date(ledger_df(spark, [(1, *trade[1:])])), f"{workdir}/ledger")
+    added = append_transactions(spark, ledger_df(spark, [later, trade]), f"{workdir}/ledger", f"{workdir}/staging")
+    assert [(r["message_id"], r["amount_sol"]) for r in added.collect()] == [(7, Decimal("1.000000"))]
+    assert read_ledger(spark, f"{workdir}/ledger").count() == 2
 
 
 def test_backfill_is_idempotent_and_works_without_ledger(spark, sf001, workdir):

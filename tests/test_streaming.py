@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 import pytest
 from pyspark.sql import functions as F
 
+from helpers import BASE_ALERT, CHANNEL, SELF, message, messages_df
 from walletflow.plans.catalog import channel_of, ledger_of, messages_of
 from walletflow.plans.ingest import appended_rows, classify_load, ingest_backfill
 from walletflow.schemas import MESSAGE_SCHEMA
@@ -175,3 +178,11 @@ def test_backfill_after_live_skips_live_rows(spark, sf001, workdir):
                              channel_id)
     again = {r[0] for r in result.appended.select("message_id").collect()}
     assert live_ids and not (live_ids & again)
+
+
+def test_redelivery_with_another_creation_date_is_not_stored_again(spark, workdir):
+    sink = LiveIngestSink(f"{workdir}/ledger", f"{workdir}/rejects", f"{workdir}/staging", CHANNEL, SELF)
+    for day in (1, 2):
+        created = datetime(2024, 1, day, 12, 0, tzinfo=timezone.utc)
+        sink(messages_df(spark, [message(5, [BASE_ALERT], seq=day, created=created)]), day)
+    assert [r["message_id"] for r in read_ledger(spark, f"{workdir}/ledger").collect()] == [5]

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from walletflow.functions.numbers import r2, with_ratios
 from walletflow.schemas import MONEY, SUM_SOL
+from walletflow.session import new_workspace
+from walletflow.sources.ledger import materialize
 
 DEFAULT_HORIZONS = (1, 7, 30)
 
@@ -286,9 +288,11 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
 
     The frame is range-partitioned and sorted by ``order``; each partition
     numbers its rows locally, and a per-partition row count (one small row
-    per partition) gives the offsets.
+    per partition) gives the offsets. The sorted rows are stored once, since a
+    second sort may cut them into other partitions.
     """
-    sorted_df = df.sort(*order).withColumn("_part", F.spark_partition_id())
+    spark = df.sparkSession
+    sorted_df = materialize(df.sort(*order).withColumn("_part", F.spark_partition_id()), new_workspace(spark, "ranked"))
     local = sorted_df.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
     counts = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
@@ -373,14 +377,14 @@ GROUP BY t.wallet_address, days.day"""
 # --------------------------------------------------------------------------- approximate counts
 
 
-def approx_distinct_contracts(tx: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_contracts(tx: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Exact row count and HyperLogLog++ estimate of distinct tokens per wallet."""
     return (tx.groupBy("wallet_address")
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.approx_count_distinct("contract_address", rsd).cast("long").alias("contracts")))
 
 
-def approx_active_wallets_by_day(tx: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_active_wallets_by_day(tx: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Exact row count and HyperLogLog++ estimate of distinct active wallets per UTC day."""
     return (tx.groupBy(F.to_date("timestamp").alias("day"))
             .agg(F.count(F.lit(1)).alias("rows"),

@@ -144,7 +144,8 @@ class LoadResult:
 def write_rejects(rejects: DataFrame, rejects_path: str, load_id: str) -> None:
     """Write one load's rejects as its own partition of the rejects table (replaces a retry's)."""
     (rejects.withColumn("load_id", F.lit(load_id))
-        .write.mode("overwrite").partitionBy("load_id").parquet(rejects_path))
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("load_id").parquet(rejects_path))
 
 
 def read_rejects(spark: SparkSession, rejects_path: str, load_id: str | None = None) -> DataFrame:

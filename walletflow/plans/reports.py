@@ -166,8 +166,12 @@ def run_alias_history(spark: SparkSession, root: str) -> DataFrame:
     return W.alias_history(ledger_of(spark, root))
 
 
+# First and last day of the reported history, whatever days the ledger covers.
+HISTORY_DAYS = ("2024-07-01", "2024-12-31")
+
+
 def run_daily_pnl_history(spark: SparkSession, root: str) -> DataFrame:
-    return W.daily_pnl_history(ledger_of(spark, root))
+    return W.daily_pnl_history(ledger_of(spark, root), *HISTORY_DAYS)
 
 
 def run_approx_distinct_contracts(spark: SparkSession, root: str) -> DataFrame:

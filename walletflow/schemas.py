@@ -68,10 +68,6 @@ WATCHED_CHANNELS_SCHEMA = T.StructType([
     T.StructField("added_at", T.TimestampType()),
 ])
 
-# Exploded embeds: one row per non-empty embed description.
-EMBED_COLUMNS = ["message_id", "ingest_seq", "embed_index", "channel_id", "author_id",
-                 "created_at", "description"]
-
 # Report column types: money and percentages, and unrounded sums.
 MONEY = T.DecimalType(24, 2)
 SUM_SOL = T.DecimalType(22, 6)

@@ -8,7 +8,7 @@ unique index, so one writer at a time may append; `streaming.live` and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from walletflow.operators.dedup import new_transactions
@@ -65,6 +65,15 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def one_per_message(rows: DataFrame) -> DataFrame:
+    """The earliest of the rows that share a ``message_id``; rows without one all stay."""
+    numbered = rows.where("message_id IS NOT NULL")
+    order = [c for c in ("ingest_seq", "embed_index", "timestamp", *LEDGER_COLUMNS) if c in rows.columns]
+    rank = F.row_number().over(Window.partitionBy("message_id").orderBy(*dict.fromkeys(order)))
+    first = numbered.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+    return first.unionByName(rows.where("message_id IS NULL"))
+
+
 def append_transactions(spark: SparkSession, rows: DataFrame, ledger_path: str,
                         staging_path: str) -> DataFrame:
     """Append typed alert rows whose ``message_id`` is not stored yet.
@@ -77,12 +86,7 @@ def append_transactions(spark: SparkSession, rows: DataFrame, ledger_path: str,
     """
     if "id" not in rows.columns:
         rows = rows.withColumn("id", F.expr("uuid()"))
-    fresh = new_transactions(rows, read_ledger(spark, ledger_path))
+    fresh = one_per_message(new_transactions(rows, read_ledger(spark, ledger_path)))
     staged = materialize(with_trade_date(fresh.select(*LEDGER_COLUMNS)), staging_path)
     write_ledger_rows(staged, ledger_path)
     return staged
-
-
-def ledger_columns(df: DataFrame) -> DataFrame:
-    """Project a frame onto the ledger columns, in order."""
-    return df.select(*LEDGER_COLUMNS)

@@ -31,7 +31,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from walletflow.functions.times import utc_date
 from walletflow.operators.dedup import stored_message_ids
 from walletflow.plans.ingest import appended_rows, classify_load, rejected_rows, write_rejects
 from walletflow.session import path_exists, write_marker
@@ -41,15 +40,17 @@ from walletflow.sources.messages import stream_messages
 RefreshFn = Callable[[SparkSession, int, DataFrame], None]
 
 
-def _ledger_on_dates(spark: SparkSession, ledger_path: str, batch: DataFrame) -> DataFrame | None:
-    """The ledger restricted to the batch's creation dates (static partition pruning)."""
+def _ledger_near(spark: SparkSession, ledger_path: str, batch: DataFrame) -> DataFrame | None:
+    """The ledger's rows between the batch's smallest and largest message id.
+
+    A stored message is found whatever creation time a redelivery carries. File statistics
+    on ``message_id`` skip what lies outside.
+    """
     if not path_exists(spark, ledger_path):
         return None
-    days = [r["d"] for r in batch.select(utc_date(F.col("created_at")).alias("d")).distinct().collect()]
+    low, high = batch.agg(F.min("message_id"), F.max("message_id")).first()
     ledger = read_ledger(spark, ledger_path)
-    if not days:
-        return ledger.limit(0)
-    return ledger.filter(F.col("trade_date").isin(days))
+    return ledger.limit(0) if low is None else ledger.filter(F.col("message_id").between(low, high))
 
 
 class LiveIngestSink:
@@ -81,13 +82,13 @@ class LiveIngestSink:
             if path_exists(spark, f"{outcome_path}/_SUCCESS"):
                 outcome = spark.read.parquet(outcome_path)
             else:
-                ledger = _ledger_on_dates(spark, self.ledger_path, batch)
+                ledger = _ledger_near(spark, self.ledger_path, batch)
                 outcome = materialize(
                     classify_load(batch, ledger, self.channel_id, "live", self.self_id, self.policy), outcome_path)
             # The batch's rows: new against the ledger as it was before the batch.
             batch_rows = appended_rows(outcome)
             to_write = batch_rows
-            current = _ledger_on_dates(spark, self.ledger_path, outcome.filter(F.col("reject_reason").isNull()))
+            current = _ledger_near(spark, self.ledger_path, outcome.filter(F.col("reject_reason").isNull()))
             if current is not None:
                 to_write = batch_rows.join(stored_message_ids(current), "message_id", "left_anti")
             write_ledger_rows(to_write, self.ledger_path)

@@ -129,15 +129,20 @@ class LiveReportState:
             .partitionBy("batch").parquet(f"{self.root}/sold_pairs")
         initial_partials(ledger, self.as_of).write.mode("overwrite").parquet(self._partials_path(-1))
 
+    def _sold_pairs(self, spark: SparkSession) -> DataFrame:
+        """Sold (wallet, token) pairs by batch; the schema is given, since a new ledger has sold none."""
+        return spark.read.schema("wallet_address string, contract_address string, batch int").parquet(
+            f"{self.root}/sold_pairs")
+
     def update(self, spark: SparkSession, batch_id: int, appended: DataFrame) -> None:
         """Fold the rows batch ``batch_id`` appended into a new version of the totals."""
         previous = self._latest_before(spark, batch_id)
-        known = spark.read.parquet(f"{self.root}/sold_pairs").filter(F.col("batch") < batch_id) \
+        known = self._sold_pairs(spark).filter(F.col("batch") < batch_id) \
             .select("wallet_address", "contract_address")
         first_sold = sold_pairs(appended).join(known, ["wallet_address", "contract_address"], "left_anti")
         first_sold.withColumn("batch", F.lit(batch_id)).write.mode("overwrite") \
-            .partitionBy("batch").parquet(f"{self.root}/sold_pairs")
-        first_sold = spark.read.parquet(f"{self.root}/sold_pairs").filter(F.col("batch") == batch_id)
+            .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(f"{self.root}/sold_pairs")
+        first_sold = self._sold_pairs(spark).filter(F.col("batch") == batch_id)
         before = spark.read.parquet(self._partials_path(previous))
         merged = merge_partials(before, delta_partials(appended, first_sold, self.as_of))
         merged.write.mode("overwrite").parquet(self._partials_path(batch_id))

@@ -128,8 +128,10 @@ def features(words: list[str]) -> set[str]:
 def restore(text: Column, letters: np.ndarray) -> Column:
     """Texts in lower case with disguised words restored; NULL gives an empty text."""
     @pandas_udf("string")
-    def restored(texts: pd.Series) -> pd.Series:
-        return texts.map(Restorer(letters).text)
+    def restored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        restorer = Restorer(letters)
+        for texts in batches:
+            yield texts.map(restorer.text)
     return restored(text)
 
 
@@ -184,15 +186,17 @@ def score(docs: DataFrame, letters: np.ndarray, model: tuple[dict[str, float], f
     weights, bias = model
     prefixes = {f[:-1] for f in weights if f.endswith("+")}
 
+    def evidence(words: list[str]) -> float:
+        total = bias + sum(weights[w] for w in weights.keys() & set(words))
+        starts = Counter(s for s in (w[:PREFIX_LETTERS] for w in words) if s in prefixes)
+        return total + sum(weights[s + "+"] for s, n in starts.items() if n > 2)
+
     @pandas_udf("double")
-    def toxicity(texts: pd.Series) -> pd.Series:
-        restorer, out = Restorer(letters), []
-        for text in texts:
-            words = restorer.words(text)
-            total = bias + sum(weights[w] for w in weights.keys() & set(words))
-            starts = Counter(s for s in (w[:PREFIX_LETTERS] for w in words) if s in prefixes)
-            out.append(total + sum(weights[s + "+"] for s, n in starts.items() if n > 2))
-        return pd.Series(1 / (1 + np.exp(-np.clip(np.array(out, dtype=float), -50, 50))))
+    def toxicity(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        restorer = Restorer(letters)
+        for texts in batches:
+            found = np.array([evidence(restorer.words(text)) for text in texts], dtype=float)
+            yield pd.Series(1 / (1 + np.exp(-np.clip(found, -50, 50))))
 
     return docs.withColumn("toxicity", toxicity(F.col("text")))
 

@@ -144,7 +144,8 @@ def _fit(samples: list[tuple[int, list[int]]], size: int) -> tuple[np.ndarray, f
     weights, bias = np.zeros(size, dtype=np.float32), float(np.log((toxic.mean() + 1e-3) / (1 - toxic.mean() + 1e-3)))
     speed, rate = np.zeros(size + 1), 4 / (1 + np.square(present).sum(axis=1).mean())
     for _ in range(400):
-        error = toxic - 1 / (1 + np.exp(-(present @ weights + bias)))
+        # In single precision like the matrix, which would be copied for each product otherwise.
+        error = (toxic - 1 / (1 + np.exp(-(present @ weights + bias)))).astype(np.float32)
         slope = np.append(present.T @ error / len(toxic) - 1e-4 * weights, error.mean())
         speed = 0.9 * speed + slope
         weights += (rate * speed[:-1]).astype(np.float32)

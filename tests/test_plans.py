@@ -6,6 +6,7 @@ import pytest
 
 from walletflow.operators import messages as M
 from walletflow.operators.parse import parse_alerts
+from walletflow.operators.quality import conform_types
 from walletflow.plans import archive_jobs as A
 from walletflow.plans import reports as R
 from walletflow.plans.catalog import channel_of, ledger_of, messages_of
@@ -56,6 +57,16 @@ def test_hold_times_is_an_equi_join(spark, sf001):
     assert "SortMergeJoin" in text or "ShuffledHashJoin" in text or "BroadcastHashJoin" in text
 
 
-def test_summary_is_one_aggregation_without_join(spark, sf001):
-    text = plan_text(R.run_wallet_summary(spark, sf001))
-    assert "Join" not in text
+@pytest.mark.parametrize("report", [R.run_wallet_summary, R.run_wallet_pnl, R.run_wallet_roi, R.run_latest_alias])
+def test_ledger_rows_are_hashed_not_sorted(spark, sf001, report):
+    """Above a scan the first aggregation must be a hash aggregation."""
+    lines = plan_text(report(spark, sf001)).splitlines()
+    for scan in (i for i, line in enumerate(lines) if "FileScan" in line):
+        first = next(line for line in reversed(lines[:scan]) if "Aggregate" in line)
+        assert "HashAggregate" in first and "SortAggregate" not in first
+
+
+def test_market_cap_is_searched_once(spark, sf001):
+    embeds = M.explode_embeds(messages_of(spark, sf001))
+    for rows in (parse_alerts(embeds), conform_types(parse_alerts(embeds, keep=["description"]))):
+        assert plan_text(rows).count("[KMB]") <= 2  # the search, and its test for an empty match

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import as_text, ledger_df, sorted_rows
 from walletflow.operators import holds as H
@@ -72,6 +75,46 @@ def test_hold_times_golden(golden):
                           ("A", "X", "2548800"), ("D", "X", "3")])
 
 
+def test_busy_key_is_spread_and_every_pair_is_kept_once(spark):
+    """One wallet trades one token 300 times a side; blocks of 50 rows cut it into 36 cells."""
+    trades = [(n, f"2024-01-0{day} 00:{n // 60:02d}:{n % 60:02d}", "A", "ann", "X", action, 1, None)
+              for day, action in ((1, "BUY"), (2, "SELL")) for n in range(300)]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        pairs = H.hold_times(ledger_df(spark, trades), block_rows=50)
+        per_task = pairs.groupBy(F.spark_partition_id().alias("task")).count().collect()
+        stats = H.hold_time_stats(pairs).collect()
+        seconds = Counter(r["hold_time_seconds"] for r in pairs.collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert seconds == Counter(86400 + sold - bought for bought in range(300) for sold in range(300))
+    assert len(per_task) > 3 and max(r["count"] for r in per_task) < 60_000
+    assert as_text(stats) == [("A", "X", "90000", "86101", "86699", "86400.0")]
+
+
+def test_hold_times_ignore_summer_time(spark):
+    trades = ledger_df(spark, [(1, "2024-03-31 00:30:00", "A", "ann", "X", "BUY", 1, None),
+                               (2, "2024-03-31 02:30:00", "A", "ann", "X", "SELL", 1, None)])
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        assert [r["hold_time_seconds"] for r in H.hold_times(trades).collect()] == [7200]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_latest_alias_ties(spark):
+    """At the same time the greater message wins; a row without one loses, however great its alias."""
+    moment = "2024-01-01 00:00:00"
+    rows = [(5, moment, "A", "low", "X", "BUY", 1, None), (9, moment, "A", "high", "X", "BUY", 1, None),
+            (None, moment, "A", "zz", "X", "BUY", 1, None), (None, moment, "B", "b1", "X", "BUY", 1, None),
+            (None, moment, "B", "b2", "X", "BUY", 1, None), (2 ** 62, "2023-12-31 23:59:59.999999", "A", "old", "X",
+                                                             "BUY", 1, None)]
+    assert sorted(map(tuple, W.latest_alias(ledger_df(spark, rows)).collect())) == [("A", "high"), ("B", "b2")]
+
+
 def test_rank_positions_are_gapless(golden):
     ranked = W.rank_wallets(R.wallet_summary(golden)).orderBy("position").collect()
     assert [r["position"] for r in ranked] == [1, 2, 3]

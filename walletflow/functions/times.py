@@ -19,3 +19,14 @@ def utc_wall_clock(instant: Column) -> Column:
 def utc_date(instant: Column) -> Column:
     """The UTC calendar date of a TIMESTAMP instant."""
     return F.to_date(utc_wall_clock(instant))
+
+
+def elapsed_seconds(start: Column, end: Column) -> Column:
+    """Seconds between two wall-clock times as an exact decimal, whatever the session's time zone."""
+    return (end - start).cast("interval second").cast("decimal(18,6)")
+
+
+def epoch_micros(moment: Column) -> Column:
+    """Microseconds from 1970 to a wall-clock time, as a whole decimal."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return (elapsed_seconds(epoch, moment) * 1_000_000).cast("decimal(18,0)")

@@ -1,37 +1,51 @@
 """Hold times: every buy paired with every strictly later sell of the same token.
 
-The pairing is an equi-join on (wallet_address, contract_address) with a
-residual ``sell.timestamp > buy.timestamp``; Spark plans it as a sort-merge
-join with a condition, never a nested loop. The output is by definition one
-row per pair, so a hot (wallet, token) key yields buys x sells rows; adaptive
-skew-join splitting spreads such a key over several tasks.
+The output is by definition one row per pair, so a wallet that trades one token very often
+gives buys x sells rows. Such a key is cut into a grid: its buys and its sells fall into blocks,
+and each cell of the grid joins one block of buys with one block of sells, in a task of its own.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_MICROS = 1_000_000
+from walletflow.functions.times import elapsed_seconds
 
+KEY = ["wallet_address", "contract_address"]
+BLOCK_ROWS = 4096
 
-def hold_times(tx: DataFrame) -> DataFrame:
+
+def _blocks(rows: str, block_rows: int) -> Column:
+    return F.greatest(F.ceil(F.col(rows) / block_rows), F.lit(1)).cast("int")
+
+
+def hold_times(tx: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """(wallet_address, contract_address, hold_time_seconds) for every buy/later-sell pair.
 
-    Seconds are rounded half up from the exact microsecond difference.
-    Equal timestamps never pair; rows stored twice pair twice.
+    Seconds are rounded half up from the exact microsecond difference. Equal timestamps never
+    pair; rows stored twice pair twice. Keys with more than ``block_rows`` buys or sells are
+    spread over several tasks.
     """
-    buys = tx.filter(F.col("action") == "BUY").select(
-        "wallet_address", "contract_address", F.col("timestamp").alias("_bought_at"))
-    sells = tx.filter(F.col("action") == "SELL").select(
-        F.col("wallet_address").alias("_w"), F.col("contract_address").alias("_c"),
-        F.col("timestamp").alias("_sold_at"))
-    cond = ((buys["wallet_address"] == sells["_w"]) & (buys["contract_address"] == sells["_c"])
-            & (sells["_sold_at"] > buys["_bought_at"]))
-    micros = F.timestamp_diff("MICROSECOND", F.col("_bought_at"), F.col("_sold_at"))
-    return buys.join(sells, cond, "inner").select(
-        "wallet_address", "contract_address",
-        F.floor((micros + F.lit(_MICROS // 2)) / F.lit(_MICROS)).cast("long").alias("hold_time_seconds"))
+    is_buy = F.col("action") == "BUY"
+    busy = (tx.groupBy(*KEY).agg(F.count(F.when(is_buy, 1)).alias("_buys"), F.count(F.when(~is_buy, 1)).alias("_sells"))
+            .where(F.greatest("_buys", "_sells") > block_rows)
+            .select(*KEY, _blocks("_buys", block_rows).alias("_buy_blocks"),
+                    _blocks("_sells", block_rows).alias("_sell_blocks")))
+
+    def side(action: str, moment: str, own: str, other: str) -> DataFrame:
+        """One action's rows: each in a block of its own side, once per block of the other side."""
+        rows = tx.where(F.col("action") == action).select(*KEY, F.col("timestamp").alias(moment), "id")
+        last = F.coalesce(F.col(f"_{other}_blocks"), F.lit(1)) - 1
+        block = F.pmod(F.xxhash64("id", moment), F.coalesce(F.col(f"_{own}_blocks"), F.lit(1)))
+        return rows.join(busy, KEY, "left").select(
+            *KEY, moment, block.alias(f"_{own}_block"),
+            F.explode(F.sequence(F.lit(0).cast("long"), last.cast("long"))).alias(f"_{other}_block"))
+
+    pairs = side("BUY", "_bought_at", "buy", "sell").join(
+        side("SELL", "_sold_at", "sell", "buy"), [*KEY, "_buy_block", "_sell_block"])
+    seconds = F.round(elapsed_seconds(F.col("_bought_at"), F.col("_sold_at"))).cast("long")
+    return pairs.where("_sold_at > _bought_at").select(*KEY, seconds.alias("hold_time_seconds"))
 
 
 HOLD_TIMES_SQL = """SELECT b.wallet_address, b.contract_address,

@@ -66,7 +66,8 @@ def parse_alerts(embeds: DataFrame, keep: list[str] | None = None) -> DataFrame:
     ``keep`` names extra input columns to carry along (for example
     ``description`` for later validation steps).
     """
-    fields = alert_fields(F.col("description"), F.col("created_at"))
+    staged = embeds.withColumn("_mc", market_cap_match(F.col("description")))
+    fields = alert_fields(F.col("description"), F.col("created_at"), F.col("_mc"))
     extra = [c for c in (keep or []) if c not in PARSED_COLUMNS]
-    return embeds.select("message_id", "ingest_seq", "embed_index",
+    return staged.select("message_id", "ingest_seq", "embed_index",
                          *[fields[name].alias(name) for name in PARSED_COLUMNS[3:]], *extra)

@@ -88,8 +88,9 @@ def conform_types(parsed: DataFrame, policy: str = "scaled") -> DataFrame:
 
     ``parsed`` must carry ``description`` (see `parse_alerts(keep=...)`).
     """
-    typed = typed_columns(policy)
-    return parsed.select("message_id", "ingest_seq", "embed_index", typed["ticker"].alias("ticker"),
+    staged = parsed.withColumn("_mc", market_cap_match(F.col("description")))
+    typed = typed_columns(policy, F.col("_mc"))
+    return staged.select("message_id", "ingest_seq", "embed_index", typed["ticker"].alias("ticker"),
                          *[typed[n].alias(n) for n in DECIMAL_FIELDS])
 
 

@@ -12,11 +12,13 @@ named ``wallet_transactions``; the tests compare both engines.
 from __future__ import annotations
 
 from datetime import date, datetime, timedelta, timezone
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from walletflow.functions.numbers import r2, with_ratios
+from walletflow.functions.times import epoch_micros
 from walletflow.schemas import MONEY, SUM_SOL
 from walletflow.session import new_workspace
 from walletflow.sources.ledger import materialize
@@ -66,16 +68,26 @@ SCAN_TRANSACTIONS_SQL = "SELECT * FROM wallet_transactions"
 # --------------------------------------------------------------------------- latest alias
 
 
-def latest_alias_column() -> Column:
-    """Aggregate: the alias of the latest row (ties: greater message_id, NULL lowest, then alias)."""
-    key = F.struct(F.col("timestamp"), F.col("message_id").isNotNull(), F.col("message_id"),
-                   F.col("wallet_alias"))
-    return F.max(F.when(F.col("wallet_alias").isNotNull(), key)).getField("wallet_alias")
+def _recency() -> Column:
+    """Time and message id of a row as one number: later rows are greater, a NULL id is lowest.
+
+    The time's microseconds stand before the twenty digits of the id, which is shifted above 0.
+    """
+    shifted_id = F.col("message_id").cast("decimal(20,0)") + F.lit(Decimal(2 ** 63 + 1))
+    time_part = epoch_micros(F.col("timestamp")) * F.lit(Decimal(10 ** 20))
+    return (time_part + F.coalesce(shifted_id, F.lit(0).cast("decimal(20,0)"))).cast("decimal(38,0)")
 
 
 def latest_alias(tx: DataFrame) -> DataFrame:
-    """Each wallet's most recently seen alias, over both actions and all dates."""
-    return tx.groupBy("wallet_address").agg(latest_alias_column().alias("wallet_alias"))
+    """Each wallet's most recently seen alias, over both actions and all dates.
+
+    Ties go to the greater message_id (NULL lowest), then to the greater alias. Ledger rows are
+    first reduced to one per alias: their greatest recency is a number, so that step hashes and
+    needs no sort. Only those few rows are compared by alias.
+    """
+    seen = tx.groupBy("wallet_address", "wallet_alias").agg(F.max(_recency()).alias("_seen"))
+    latest = F.max(F.when(F.col("wallet_alias").isNotNull(), F.struct("_seen", "wallet_alias")))
+    return seen.groupBy("wallet_address").agg(latest.getField("wallet_alias").alias("wallet_alias"))
 
 
 LATEST_ALIAS_CTE = """latest_alias AS (
@@ -101,8 +113,9 @@ LEFT JOIN latest_alias a USING (wallet_address)"""
 # --------------------------------------------------------------------------- all-time scorecard
 
 
-def _seller_aggregates(with_alias: bool) -> list[Column]:
-    aggs = [
+def seller_aggregates() -> list[Column]:
+    """The all-time sums and counts of a wallet; ``_sells`` is 1 if it has sold."""
+    return [
         F.max(is_sell().cast("int")).alias("_sells"),
         # FILTER clauses on one distinct column share one Expand projection.
         F.expr("count(DISTINCT message_id) FILTER (WHERE action = 'SELL' AND pnl > 0)").alias("successful_sells"),
@@ -112,19 +125,12 @@ def _seller_aggregates(with_alias: bool) -> list[Column]:
         F.sum(F.when(is_sell(), F.col("amount_sol")).otherwise(zero_sol())).cast(SUM_SOL).alias("sol_sold"),
         F.expr("count(DISTINCT contract_address) FILTER (WHERE action = 'SELL')").alias("total_contracts_traded"),
     ]
-    if with_alias:
-        aggs.append(latest_alias_column().alias("wallet_alias"))
-    return aggs
 
 
 def seller_totals(tx: DataFrame) -> DataFrame:
     """All-time buy count and unrounded SOL bought and sold of each wallet that has sold."""
-    return (tx.groupBy("wallet_address")
-            .agg(F.max(is_sell().cast("int")).alias("_sells"),
-                 F.count(F.when(is_buy(), F.lit(1))).alias("buy_rows"),
-                 F.sum(F.when(is_buy(), F.col("amount_sol")).otherwise(zero_sol())).cast(SUM_SOL).alias("sol_bought"),
-                 F.sum(F.when(is_sell(), F.col("amount_sol")).otherwise(zero_sol())).cast(SUM_SOL).alias("sol_sold"))
-            .filter(F.col("_sells") == 1).drop("_sells"))
+    return (tx.groupBy("wallet_address").agg(*seller_aggregates()).filter(F.col("_sells") == 1)
+            .select("wallet_address", "buy_rows", "sol_bought", "sol_sold"))
 
 
 SELLER_TOTALS_CTE = """seller_totals AS (
@@ -174,12 +180,14 @@ SCORECARD_SQL_ITEMS = {
 def seller_scorecard(tx: DataFrame, with_alias: bool = True) -> DataFrame:
     """All-time scorecard of each wallet with at least one SELL row (unordered).
 
-    One aggregation computes every metric and the latest alias together, so
-    the report needs a single shuffle on ``wallet_address`` and no join.
+    The latest alias is joined to the finished per-wallet rows, which keeps the large
+    aggregation free of text columns.
     """
-    agg = tx.groupBy("wallet_address").agg(*_seller_aggregates(with_alias)).filter(F.col("_sells") == 1)
-    alias = ["wallet_alias"] if with_alias else []
-    return with_scorecard_metrics(agg).select("wallet_address", *alias, *SCORECARD_COLUMNS)
+    agg = tx.groupBy("wallet_address").agg(*seller_aggregates()).filter(F.col("_sells") == 1)
+    scored = with_scorecard_metrics(agg).select("wallet_address", *SCORECARD_COLUMNS)
+    if not with_alias:
+        return scored
+    return attach_latest_alias(scored, tx).select("wallet_address", "wallet_alias", *SCORECARD_COLUMNS)
 
 
 def seller_metric(tx: DataFrame, metric: str) -> DataFrame:
@@ -220,20 +228,20 @@ def _cutoff(as_of: str, days: int) -> Column:
     return F.lit(moment.isoformat(sep=" ", timespec="microseconds")).cast("timestamp_ntz")
 
 
+def trailing_sums(as_of: str, horizons=DEFAULT_HORIZONS) -> list[Column]:
+    """SOL bought and sold since ``as_of - N days``, for each horizon N."""
+    return [F.sum(F.when(side & (F.col("timestamp") >= _cutoff(as_of, n)), F.col("amount_sol")).otherwise(zero_sol()))
+            .cast(SUM_SOL).alias(f"total_{name}_{n}d")
+            for name, side in (("buy", is_buy()), ("sell", is_sell())) for n in horizons]
+
+
 def trailing_flows(tx: DataFrame, as_of: str | None = None, horizons=DEFAULT_HORIZONS) -> DataFrame:
     """Unrounded SOL bought and sold per wallet with ``timestamp >= as_of - N days``.
 
     Every wallet is kept (idle ones with zeros); rows after ``as_of`` count.
     All sums come from one pass and one shuffle.
     """
-    as_of = as_of or now_utc()
-    aggs = []
-    for side, cond in (("buy", is_buy()), ("sell", is_sell())):
-        for n in horizons:
-            in_window = cond & (F.col("timestamp") >= _cutoff(as_of, n))
-            aggs.append(F.sum(F.when(in_window, F.col("amount_sol")).otherwise(zero_sol())).cast(SUM_SOL)
-                        .alias(f"total_{side}_{n}d"))
-    return tx.groupBy("wallet_address").agg(*aggs)
+    return tx.groupBy("wallet_address").agg(*trailing_sums(as_of or now_utc(), horizons))
 
 
 def trailing_pnl_columns(horizons=DEFAULT_HORIZONS) -> list[Column]:

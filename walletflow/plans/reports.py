@@ -1,8 +1,7 @@
 """The wallet reports: all-time scorecard, trailing PnL and trailing ROI.
 
-Each report is one aggregation over the ledger (one shuffle on
-``wallet_address``, with the latest alias folded into the same aggregate),
-then a range-partitioned sort for the ordered output.
+Each report sums the ledger per wallet, joins each wallet's latest alias to the
+result and sorts it by range for the ordered output.
 """
 
 from __future__ import annotations
@@ -25,15 +24,7 @@ def wallet_summary(tx: DataFrame) -> DataFrame:
 
 
 def _trailing_report(tx: DataFrame, as_of: str | None, kind: str) -> DataFrame:
-    as_of = as_of or W.now_utc()
-    aggs = []
-    for side, cond in (("buy", W.is_buy()), ("sell", W.is_sell())):
-        for n in W.DEFAULT_HORIZONS:
-            in_window = cond & (F.col("timestamp") >= W._cutoff(as_of, n))
-            aggs.append(F.sum(F.when(in_window, F.col("amount_sol")).otherwise(W.zero_sol()))
-                        .cast(W.SUM_SOL).alias(f"total_{side}_{n}d"))
-    aggs.append(W.latest_alias_column().alias("wallet_alias"))
-    flows = tx.groupBy("wallet_address").agg(*aggs)
+    flows = W.attach_latest_alias(W.trailing_flows(tx, as_of), tx)
     if kind == "pnl":
         return flows.select("wallet_address", "wallet_alias", *W.trailing_pnl_columns())
     return W.with_trailing_roi(flows).select("wallet_address", "wallet_alias",

@@ -29,16 +29,6 @@ from walletflow.session import path_exists
 SUM_COLUMNS = ["successful_sells", "total_sells", "buy_rows", "sol_bought", "sol_sold", "total_contracts_traded"]
 
 
-def _trailing_sums(as_of: str) -> list[Column]:
-    out = []
-    for side, cond in (("buy", W.is_buy()), ("sell", W.is_sell())):
-        for n in W.DEFAULT_HORIZONS:
-            in_window = cond & (F.col("timestamp") >= W._cutoff(as_of, n))
-            out.append(F.sum(F.when(in_window, F.col("amount_sol")).otherwise(W.zero_sol())).cast(SUM_SOL)
-                       .alias(f"total_{side}_{n}d"))
-    return out
-
-
 def _alias_key() -> Column:
     key = F.struct(F.col("timestamp"), F.col("message_id").isNotNull(), F.col("message_id"),
                    F.col("wallet_alias"))
@@ -51,15 +41,7 @@ ADDITIVE = SUM_COLUMNS + TRAILING_COLUMNS
 
 def initial_partials(ledger: DataFrame, as_of: str) -> DataFrame:
     """Per-wallet totals of a whole ledger (exact distinct counts)."""
-    return ledger.groupBy("wallet_address").agg(
-        F.max(W.is_sell().cast("int")).alias("_sells"),
-        F.expr("count(DISTINCT message_id) FILTER (WHERE action = 'SELL' AND pnl > 0)").alias("successful_sells"),
-        F.expr("count(DISTINCT message_id) FILTER (WHERE action = 'SELL')").alias("total_sells"),
-        F.count(F.when(W.is_buy(), F.lit(1))).alias("buy_rows"),
-        F.sum(F.when(W.is_buy(), F.col("amount_sol")).otherwise(W.zero_sol())).cast(SUM_SOL).alias("sol_bought"),
-        F.sum(F.when(W.is_sell(), F.col("amount_sol")).otherwise(W.zero_sol())).cast(SUM_SOL).alias("sol_sold"),
-        F.expr("count(DISTINCT contract_address) FILTER (WHERE action = 'SELL')").alias("total_contracts_traded"),
-        _alias_key(), *_trailing_sums(as_of))
+    return ledger.groupBy("wallet_address").agg(*W.seller_aggregates(), _alias_key(), *W.trailing_sums(as_of))
 
 
 def sold_pairs(rows: DataFrame) -> DataFrame:
@@ -78,7 +60,7 @@ def delta_partials(appended: DataFrame, first_sold: DataFrame, as_of: str) -> Da
         F.count(F.when(W.is_buy(), F.lit(1))).alias("buy_rows"),
         F.sum(F.when(W.is_buy(), F.col("amount_sol")).otherwise(W.zero_sol())).cast(SUM_SOL).alias("sol_bought"),
         F.sum(F.when(W.is_sell(), F.col("amount_sol")).otherwise(W.zero_sol())).cast(SUM_SOL).alias("sol_sold"),
-        _alias_key(), *_trailing_sums(as_of))
+        _alias_key(), *W.trailing_sums(as_of))
     return (rows.join(new_contracts, "wallet_address", "left")
             .withColumn("total_contracts_traded", F.coalesce("total_contracts_traded", F.lit(0)).cast("long")))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -265,3 +266,17 @@ def test_timestamps_do_not_depend_on_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert row["timestamp"] == datetime(2024, 12, 31, 23, 30, 0, 123456)
+
+
+def test_invalid_rows_sharing_an_id_are_spread(spark):
+    """Alerts without a usable message id are all rejected, each in a group of its own."""
+    rows = [message(0, [BASE_ALERT], seq=n) for n in range(2000)] + [message(5, [BASE_ALERT], seq=3000)]
+    outcome = classify_load(messages_df(spark, rows), None, CHANNEL)
+    assert Counter((r["message_id"], r["reject_reason"]) for r in outcome.collect()) == {
+        (0, "missing_required"): 2000, (5, None): 1}
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        per_task = outcome.groupBy(F.spark_partition_id().alias("task")).count().collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert max(r["count"] for r in per_task) < 1000

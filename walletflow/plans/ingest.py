@@ -8,9 +8,8 @@ reject reason that applies:
 > ``overflow`` > ``duplicate``.
 
 A message with NULL or empty ``embeds`` is reported once as ``no_embeds``.
-The plan shuffles once by ``message_id`` (the per-message windows share that
-partitioning) and once more for the lookup of stored ids; every regex is a
-native expression inside whole-stage code generation.
+The plan shuffles its rows once, valid ones by ``message_id``: choosing a message's row and
+looking up stored ids share that partitioning.
 
 Loads are idempotent: the outcome of a load is materialized in a staging
 folder before anything is appended, and a message already stored is never
@@ -22,13 +21,13 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from walletflow.operators.dedup import stored_message_ids
 from walletflow.functions.market_cap import market_cap_match
-from walletflow.operators.messages import filter_channel, filter_own_messages, is_noise
-from walletflow.operators.parse import alert_fields
+from walletflow.operators.messages import filter_channel, filter_own_messages, is_bad_number, is_noise
+from walletflow.operators.parse import alert_fields, amount_sol_text, pnl_text
 from walletflow.operators.quality import DECIMAL_FIELDS, typed_columns, validity_flags
 from walletflow.schemas import LEDGER_COLUMNS, REJECT_COLUMNS, REJECT_TABLE_SCHEMA, TYPED_ALERT_COLUMNS
 from walletflow.session import path_exists, read_marker, write_marker
@@ -46,7 +45,7 @@ def _typed_embeds(embeds: DataFrame, policy: str) -> DataFrame:
     """
     desc = F.col("description")
     fields = alert_fields(desc, F.col("created_at"))
-    parsed = embeds.select("message_id", "ingest_seq", "embed_index", "created_at", "description",
+    parsed = embeds.select("message_id", "ingest_seq", "embed_index", "created_at", "description", "_after_stop",
                            market_cap_match(desc).alias("_mc"), *[c.alias(n) for n, c in fields.items()])
     flags = validity_flags(policy, F.col("_mc"))
     typed = typed_columns(policy, F.col("_mc"))
@@ -59,7 +58,15 @@ def _typed_embeds(embeds: DataFrame, policy: str) -> DataFrame:
         flags["bad_number"].alias("_bad_number"),
         flags["missing_fields"].alias("missing_fields"),
         flags["overflow"].alias("_overflow"),
-        desc.isNull().alias("_no_embeds"))
+        desc.isNull().alias("_no_embeds"), "_after_stop")
+
+
+def _first_stop() -> Column:
+    """Index of the first embed of a message that is noise or unparsable; NULL if none is."""
+    def stops(embed: Column) -> Column:
+        text = embed["description"]
+        return F.coalesce(is_noise(text) | is_bad_number(amount_sol_text(text), pnl_text(text)), F.lit(False))
+    return F.nullif(F.array_position(F.transform("embeds", stops), True), F.lit(0)) - 1
 
 
 def classify_load(messages: DataFrame, ledger: DataFrame | None, channel_id: int, mode: str = "backfill",
@@ -78,37 +85,35 @@ def classify_load(messages: DataFrame, ledger: DataFrame | None, channel_id: int
         msgs = filter_own_messages(msgs, self_id)
 
     # One scan: posexplode_outer keeps a NULL row for a message without embeds.
-    exploded = msgs.select("message_id", "ingest_seq", "created_at",
+    first_stop = _first_stop() if mode == "live" else F.lit(None).cast("int")
+    exploded = msgs.select("message_id", "ingest_seq", "created_at", first_stop.alias("_first_stop"),
                            F.posexplode_outer("embeds").alias("embed_index", "embed"))
     description = F.col("embed.description")
     has_text = description.isNotNull() & (F.length(description) > 0)
     inputs = (exploded.filter(F.col("embed_index").isNull() | has_text)
               .select("message_id", "ingest_seq",
                       F.col("embed_index").cast("int").alias("embed_index"), "created_at",
-                      description.alias("description")))
-    rows = _typed_embeds(inputs, policy).repartition("message_id")
-    if mode == "live":
-        stop = F.col("_noise") | F.col("_bad_number")
-        first_stop = F.min(F.when(stop, F.col("embed_index"))).over(
-            Window.partitionBy("message_id", "ingest_seq"))
-        after_stop = first_stop.isNotNull() & (F.col("embed_index") > first_stop)
-    else:
-        after_stop = F.lit(False)
+                      description.alias("description"),
+                      (F.col("embed_index") > F.col("_first_stop")).alias("_after_stop")))
+    rows = _typed_embeds(inputs, policy)
     reason = (F.when(F.col("_no_embeds"), F.lit("no_embeds"))
-              .when(after_stop, F.lit("after_stop"))
+              .when(F.col("_after_stop"), F.lit("after_stop"))
               .when(F.col("_noise"), F.lit("noise"))
               .when(F.col("_bad_number"), F.lit("bad_number"))
               .when(F.size("missing_fields") > 0, F.lit("missing_required"))
               .when(F.col("_overflow"), F.lit("overflow")))
     rows = rows.withColumn("_reason", reason)
     valid = F.col("_reason").isNull()
-    rank = F.row_number().over(Window.partitionBy("message_id").orderBy(
+    # Only valid rows compete for their message. The others are spread evenly, since many may share an id.
+    rows = rows.withColumn("_group", F.when(valid, F.col("message_id")).otherwise(
+        F.xxhash64("message_id", "ingest_seq", "embed_index"))).repartition("_group")
+    rank = F.row_number().over(Window.partitionBy("_group").orderBy(
         F.when(valid, 0).otherwise(1), "ingest_seq", "embed_index"))
     rows = rows.withColumn("_first", valid & (rank == 1))
 
     if ledger is not None:
-        stored = stored_message_ids(ledger).withColumn("_stored", F.lit(True))
-        rows = rows.join(stored, "message_id", "left")
+        stored = stored_message_ids(ledger).select(F.col("message_id").alias("_group"), F.lit(True).alias("_stored"))
+        rows = rows.join(stored, "_group", "left")
     else:
         rows = rows.withColumn("_stored", F.lit(None).cast("boolean"))
     is_new = F.col("_first") & F.col("_stored").isNull()

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from walletflow.operators import wallets as W
 from walletflow.operators.holds import approx_hold_time_quantiles, hold_time_stats, hold_times
+from walletflow.operators.positions import open_positions
 from walletflow.operators.tokens import token_activity, wallet_token_summary
 from walletflow.plans.catalog import ledger_of
 
@@ -191,3 +192,7 @@ def run_token_activity(spark: SparkSession, root: str) -> DataFrame:
 
 def run_wallet_token_summary(spark: SparkSession, root: str) -> DataFrame:
     return wallet_token_summary(ledger_of(spark, root))
+
+
+def run_open_positions(spark: SparkSession, root: str) -> DataFrame:
+    return open_positions(ledger_of(spark, root))

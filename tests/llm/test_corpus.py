@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import zlib
@@ -197,8 +198,72 @@ def test_likelihood(spark, odd, empty):
         assert (row.n_tokens, row.n_known, row.train_tokens) == (len(tokens), len(tokens), total)
         assert row.base_score == pytest.approx(base) and row.score < 0
     assert likelihood.score_documents(odd, empty).count() == len(ODD)
-    children, chance = likelihood.train(likelihood.count_corpus(odd))
-    assert np.allclose((10.0 ** chance.astype(float)).sum(axis=1), 1, atol=1e-4)
+    # One part, so all codes can be asked for at once.
+    grams = likelihood.count_corpus(odd).where(f"kind = {likelihood.GRAM}").selectExpr("0 AS part", "key", "n")
+    shared, counted = likelihood.shared_contexts(grams), grams.toPandas()
+    contexts = np.append(np.unique(counted["key"].to_numpy() >> 8)[::7], [0, 1 << 39])
+    codes = np.sort((contexts[:, None] << 8 | np.arange(256)).ravel())
+    chance = 10.0 ** likelihood.byte_chances(counted, codes, shared)
+    assert np.allclose(chance.reshape(-1, 256).sum(axis=1), 1)
+
+
+def weighted_chance(text: bytes, context: bytes, byte: int) -> float:
+    """Context-tree weighting by its definition, for one byte after ``context``."""
+    depth = likelihood.DEPTH
+    padded = b"\n" * depth + text
+    met = [(padded[i - depth:i], padded[i]) for i in range(depth, len(padded))]
+
+    def block(bits):
+        ones = sum(bits)
+        return (math.gamma(len(bits) - ones + 0.5) * math.gamma(ones + 0.5) / math.gamma(len(bits) + 1) / math.pi)
+
+    chance = 1.0
+    for bit in range(8):
+        alike = [(c, b >> (7 - bit) & 1) for c, b in met if b >> (8 - bit) == byte >> (8 - bit)]
+
+        def estimate(bits):
+            return (sum(bits) + 0.5) / (len(bits) + 1)
+
+        def node(length, ending):
+            """Evidence below the node, and its chance of a one if it lies on the way of ``context``."""
+            bits = [b for c, b in alike if c.endswith(ending)]
+            longer = {c[-length - 1:] for c, _ in met if c.endswith(ending)} if length < depth else set()
+            nodes = {e for e in longer if sum(c.endswith(e) for c, _ in met) >= likelihood.LEAST_SEEN}
+            rest = [b for c, b in alike if c.endswith(ending) and not any(c.endswith(e) for e in nodes)]
+            evidence, one = block(rest), estimate(rest)
+            for e in nodes:
+                below, deeper = node(length + 1, e)
+                evidence *= below
+                if context.endswith(e):
+                    one = deeper
+            both = (block(bits) + evidence) / 2
+            stop = block(bits) / 2 / both
+            return both, stop * estimate(bits) + (1 - stop) * one
+
+        one = node(0, b"")[1]
+        chance *= one if byte >> (7 - bit) & 1 else 1 - one
+    return chance
+
+
+def test_context_trees_follow_their_definition(spark):
+    text = b"abracadabra abracadabra cadabra "
+    grams = likelihood.count_corpus(spark.createDataFrame([(text.decode(),)], "text string")).where(
+        f"kind = {likelihood.GRAM}").selectExpr("pmod(key div (1L << 24), 3) AS part", "key", "n")
+    shared, counted = likelihood.shared_contexts(grams), grams.toPandas()
+    for context, byte in ((b"dabra", b" "), (b"abrac", b"a"), (b"zzzra", b"c"), (b"zzzzz", b"z"), (b"racad", b"x")):
+        code = int.from_bytes(context[::-1] + byte, "big")
+        part = counted[counted["part"] == (code >> 24) % 3]
+        found = likelihood.byte_chances(part, np.array([code]), shared)
+        assert 10 ** found[0] == pytest.approx(weighted_chance(text + b"\n", context, byte[0]))
+
+
+def test_rare_contexts_count_in_large_corpora(spark):
+    rare = "qxjzkvwq"
+    rows = [(i, prose(i, 1000)) for i in range(200)] + [(1000 + i, f"{rare} {prose(i, 5)}") for i in range(8)]
+    learned = spark.createDataFrame(rows, "doc_id long, text string")
+    asked = spark.createDataFrame([(1, rare), (2, rare[::-1])], "doc_id long, text string")
+    score = {r.doc_id: r.score for r in likelihood.score_documents(asked, learned).collect()}
+    assert score[1] > score[2] + 8
 
 
 def test_licenses_are_stated_or_inherited(spark):

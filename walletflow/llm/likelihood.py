@@ -5,15 +5,17 @@ before it. A node estimates its decision with the Krichevsky-Trofimov rule; the
 all depths are mixed with the weights that the training texts give them, so frequent
 contexts speak for themselves and rare ones through shorter ones.
 
-A context gets a node of its own where it precedes a fixed share of all training bytes.
-There are therefore at most ``NODES_PER_DEPTH`` nodes a depth however large the corpus is;
-all rarer contexts below a node share one leaf.
+Every context that was met at least ``LEAST_SEEN`` times has a node of its own, so the trees grow
+with the corpus; all rarer contexts below a node share one leaf. Only the contexts of up to
+``SHARED_DEPTH`` bytes, of which there are few, are known to every task. The deeper trees are dealt
+into parts by the bytes nearest to the decision, and stay distributed.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -24,7 +26,9 @@ from xxhash import xxh64_intdigest
 from walletflow.llm.corpus import block_count, fold, materialize, read_table
 
 DEPTH = 5
-NODES_PER_DEPTH = 65536
+SHARED_DEPTH = 2
+LEAST_SEEN = 2
+LEAST_PARTS, CODES_PER_PART = 64, 1 << 19
 BYTES_AT_ONCE = 1 << 21
 BLOCK_BYTES = 4 << 20
 SMOOTHING = 0.1
@@ -60,13 +64,13 @@ def _as_bytes(words: list[bytes]) -> bytes:
 
 
 def _gram_codes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Each scored byte with the ``DEPTH`` bytes before it, the nearest in the lowest digits."""
+    """Each scored byte in the lowest digits, above it the ``DEPTH`` bytes before it, the nearest highest."""
     scored = np.ones(len(data), dtype=bool)
     for i in range(DEPTH):
         scored[starts + i] = False
     codes = data.astype(np.int64)
     for back in range(1, DEPTH + 1):
-        codes[back:] |= data[:-back].astype(np.int64) << (8 * back)
+        codes[back:] |= data[:-back].astype(np.int64) << (8 * (DEPTH + 1 - back))
     return codes[scored]
 
 
@@ -108,96 +112,150 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return (z - 0.5) * np.log(z) - z + 0.5 * np.log(2 * np.pi) + 1 / (12 * z) - 1 / (360 * z ** 3) - shift
 
 
+_FEW = np.arange(1 << 16)
+_GAMMA_OF_FEW = {0.5: _log_gamma(_FEW + 0.5), 1.0: _log_gamma(_FEW + 1.0)}
+
+
+def _log_gamma_from(counts: np.ndarray, more: float) -> np.ndarray:
+    """``_log_gamma(counts + more)``, looked up where counts are small."""
+    found = _GAMMA_OF_FEW[more][np.minimum(counts, len(_FEW) - 1)]
+    many = np.flatnonzero(counts >= len(_FEW))
+    found[many] = _log_gamma(counts[many] + more)
+    return found
+
+
 def _block_probability(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Logarithm of the Krichevsky-Trofimov probability of so many zeros and ones."""
-    return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - np.log(np.pi)
+    return _log_gamma_from(zeros, 0.5) + _log_gamma_from(ones, 0.5) - _log_gamma_from(zeros + ones, 1.0) - np.log(np.pi)
+
+
+def _estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    return (ones + 0.5) / (zeros + ones + 1)
+
+
+class _Level(NamedTuple):
+    """All contexts of one length, each with the bytes that follow it, in order of ``codes``."""
+
+    codes: np.ndarray  # context and next byte, laid out as by _gram_codes
+    counts: np.ndarray
+    rest: np.ndarray  # the part of counts that no node of a longer context has
+    has_node: np.ndarray
+    shorter: np.ndarray  # place in the level above: the context without its earliest byte
 
 
-def _mixed(own: np.ndarray, rest: np.ndarray, parents: np.ndarray, levels: list[slice]) -> np.ndarray:
-    """Probability of a one at each node for one set of decisions: [node, decision].
+def _levels(codes: np.ndarray, counts: np.ndarray, rest: np.ndarray, number: int) -> tuple[list[_Level], tuple]:
+    """``number`` levels, the last one given, and the codes, counts and rest of the level above them."""
+    levels: list[_Level] = []
+    for _ in range(number):
+        starts = np.flatnonzero(np.diff(codes >> 8, prepend=-1))
+        has_node = np.repeat(np.add.reduceat(counts, starts) >= LEAST_SEEN, np.diff(starts, append=len(codes)))
+        above, shorter = np.unique((codes >> 16 << 8) | (codes & 255), return_inverse=True)
+        levels.insert(0, _Level(codes, counts, rest, has_node, shorter))
+        total, inner = (np.bincount(shorter, weights=n).astype(np.int64) for n in (counts, counts * has_node))
+        codes, counts, rest = above, total, total - inner
+    return levels, (codes, counts, rest)
 
-    ``own`` and ``rest`` are [node, decision, bit] counts: of the node, and of the contexts below it
-    that have no node.
+
+class _Decisions:
+    """One of a byte's eight decisions at a level: one entry per context and bits decided before."""
+
+    def __init__(self, level: _Level, bit: int):
+        new = np.diff(level.codes >> (8 - bit), prepend=-1) != 0
+        self.starts, self.of_code = np.flatnonzero(new), np.cumsum(new) - 1
+        self.one = (level.codes >> (7 - bit)) & 1
+        self.has_node, self.shorter = level.has_node[self.starts], level.shorter[self.starts]
+        self.own, self.rest = ([np.add.reduceat(n * side, self.starts) for side in (1 - self.one, self.one)]
+                               for n in (level.counts, level.rest))
+
+
+def _weigh(levels: list[_Decisions], below: np.ndarray | float) -> np.ndarray:
+    """Set ``stop``, the weight of each node's own estimate, from the last level up.
+
+    ``below`` is the log evidence of the nodes under the last level; that of the first level is returned.
     """
-    alone = _block_probability(own[..., 0], own[..., 1])
-    below = _block_probability(rest[..., 0], rest[..., 1])
-    weighted = np.zeros_like(alone)
-    for level in levels[::-1]:
-        weighted[level] = np.logaddexp(alone[level], below[level]) - np.log(2)
-        if level.start:
-            np.add.at(below, parents[level], weighted[level])
-    stop = np.exp(alone - np.log(2) - weighted)
-    here, open_ = np.zeros_like(alone), np.ones_like(alone)
-    estimate = (own[..., 1] + 0.5) / (own.sum(axis=-1) + 1)
-    for level in levels:
-        if level.start:
-            here[level], open_[level] = here[parents[level]], open_[parents[level]]
-        here[level] += open_[level] * stop[level] * estimate[level]
-        open_[level] *= 1 - stop[level]
-    return here + open_ * (rest[..., 1] + 0.5) / (rest.sum(axis=-1) + 1)
-
-
-def _tables(nodes: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """``children`` [node, earlier byte] (0: none) and ``log10`` probability [node, next byte]."""
-    keys = nodes[["depth", "context"]].drop_duplicates().sort_values(["depth", "context"]).reset_index(drop=True)
-    number = {key: i for i, key in enumerate(zip(keys["depth"], keys["context"]))}
-    if not number:
-        return np.zeros((1, 256), np.int32), np.full((1, 256), -8 * np.log10(2), np.float32)
-    counts = np.zeros((len(keys), 256))
-    counts[[number[k] for k in zip(nodes["depth"], nodes["context"])], nodes["next"]] = nodes["n"]
-    parents, children = np.zeros(len(keys), np.int64), np.zeros((len(keys), 256), np.int32)
-    rest = counts.copy()
-    for (depth, context), i in number.items():
-        if depth:
-            earliest = 8 * (depth - 1)
-            parents[i] = number[depth - 1, context & ((1 << earliest) - 1)]
-            children[parents[i], context >> earliest] = i
-            rest[parents[i]] -= counts[i]
-    ends = np.cumsum(np.bincount(keys["depth"]))
-    levels = [slice(int(a), int(b)) for a, b in zip([0, *ends[:-1]], ends)]
-    chance = np.zeros((len(keys), 256), np.float32)
+    for upper, level in zip([*levels[-2::-1], None], levels[::-1]):
+        alone = _block_probability(*level.own)
+        both = np.logaddexp(alone, _block_probability(*level.rest) + below) - np.log(2)
+        level.stop = np.exp(alone - np.log(2) - both)
+        below = np.where(level.has_node, both, 0)
+        if upper:
+            below = np.bincount(upper.of_code[level.shorter], weights=below, minlength=len(upper.starts))
+    return below
+
+
+def _names(codes: np.ndarray, bit: int) -> np.ndarray:
+    """The context and, in the place of the next byte, a number for the decision and the bits before it."""
+    return (codes >> 8 << 8) | (1 << bit) | ((codes & 255) >> (8 - bit))
+
+
+def _part(code, parts: int):
+    """The part of the trees that holds a code (array or column), by its ``SHARED_DEPTH + 1`` nearest bytes."""
+    shift = 8 * (DEPTH - SHARED_DEPTH)
+    if isinstance(code, np.ndarray):
+        return (code >> shift) * 2654435761 % (1 << 31) % parts
+    return F.shiftright(code, shift) * F.lit(2654435761) % F.lit(1 << 31) % F.lit(parts)
+
+
+def _evidence(grams: pd.DataFrame) -> pd.DataFrame:
+    """What the shared contexts need to know of one part of the trees."""
+    grams = grams.sort_values("key")
+    counts = grams["n"].to_numpy()
+    levels, (codes, total, rest) = _levels(grams["key"].to_numpy(), counts, counts, DEPTH - SHARED_DEPTH)
+    found = [pd.DataFrame({"name": codes, "n": total, "rest": rest, "evidence": 0.0})]
     for bit in range(8):
-        split = lambda table: table.reshape(len(keys), 1 << bit, 2, -1).sum(axis=-1)
-        own, below = split(counts), split(rest)
-        for i in range(0, 1 << bit, 16):
-            part = slice(i, i + 16)
-            one = _mixed(own[:, part], below[:, part], parents, levels)
-            width = 128 >> bit
-            both = np.log10(np.stack([1 - one, one], axis=-1)).astype(np.float32)
-            first = i * 2 * width
-            chance[:, first:first + both[0].size * width] += np.repeat(both.reshape(len(keys), -1), width, axis=1)
-    return children, chance
-
-
-def train(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The weighted context trees of counted texts, as lookup tables of bounded size."""
-    grams = counts.where(F.col("kind") == GRAM)
-    each = grams.select(F.explode(F.sequence(F.lit(0), F.lit(DEPTH))).alias("depth"), "key", "n").select(
-        "depth", F.expr("key & (shiftleft(1L, 8 * (depth + 1)) - 1)").alias("key"), "n")
-    by_byte = each.groupBy("depth", "key").agg(F.sum("n").alias("n")).select(
-        "depth", F.shiftrightunsigned("key", 8).alias("context"), F.col("key").bitwiseAND(255).alias("next"), "n")
-    total = grams.agg(F.sum("n")).first()[0] or 0
-    frequent = by_byte.groupBy("depth", "context").agg(F.sum("n").alias("all")).where(
-        F.col("all") * NODES_PER_DEPTH >= total).drop("all")
-    return _tables(by_byte.join(frequent, ["depth", "context"]).toPandas())
-
-
-def log_probability(texts: list[bytes], children: np.ndarray, chance: np.ndarray) -> np.ndarray:
-    """log10 probability of each byte string under the model."""
-    found = []
-    for data, starts in _chunks(texts):
-        node = np.zeros(len(data), dtype=np.int32)
-        deeper = np.ones(len(data), dtype=bool)
-        for back in range(1, DEPTH + 1):
-            child = np.zeros(len(data), dtype=np.int32)
-            child[back:] = children[node[back:], data[:-back]]
-            deeper &= child > 0
-            np.copyto(node, child, where=deeper)
-        value = chance[node, data].astype(np.float64)
-        for i in range(DEPTH):
-            value[starts + i] = 0
-        found.append(np.add.reduceat(value, starts))
-    return np.concatenate(found) if found else np.zeros(0)
+        decisions = [_Decisions(level, bit) for level in levels]
+        above = codes[decisions[0].shorter]
+        found.append(pd.DataFrame({"name": _names(above, bit), "n": 0, "rest": 0, "evidence": _weigh(decisions, 0.0)}))
+    return pd.concat(found).groupby("name", as_index=False).sum()
+
+
+def shared_contexts(grams: DataFrame) -> pd.DataFrame:
+    """``name, n, rest, evidence`` of the contexts of ``SHARED_DEPTH`` bytes, from rows ``part, key, n``."""
+    return grams.groupBy("part").applyInPandas(_evidence, "name long, n long, rest long, evidence double").groupBy(
+        "name").agg(*(F.sum(c).alias(c) for c in ("n", "rest", "evidence"))).orderBy("name").toPandas()
+
+
+def byte_chances(grams: pd.DataFrame, asked: np.ndarray, shared: pd.DataFrame) -> np.ndarray:
+    """log10 probability of each asked code's byte after its context; all codes are of one part."""
+    codes = np.union1d(grams["key"].to_numpy(np.int64), asked)
+    counts = np.zeros(len(codes), np.int64)
+    counts[np.searchsorted(codes, grams["key"])] = grams["n"]
+    deep, (above, *_) = _levels(codes, counts, counts, DEPTH - SHARED_DEPTH)
+    names, evidence = shared["name"].to_numpy(np.int64), np.append(shared["evidence"].to_numpy(float), 0)
+    seen = shared[shared["n"] > 0]
+    top_codes = np.union1d(seen["name"].to_numpy(np.int64), above)
+    top_counts = np.zeros((2, len(top_codes)), np.int64)
+    top_counts[:, np.searchsorted(top_codes, seen["name"])] = seen[["n", "rest"]].to_numpy().T
+    top, _ = _levels(top_codes, *top_counts, SHARED_DEPTH + 1)
+    deep[0] = deep[0]._replace(shorter=np.searchsorted(top_codes, above)[deep[0].shorter])
+    found = np.zeros(len(codes))
+    for bit in range(8):
+        upper, lower = ([_Decisions(level, bit) for level in levels] for levels in (top, deep))
+        _weigh(lower, 0.0)
+        wanted = _names(top_codes[upper[-1].starts], bit)
+        place = np.searchsorted(names, wanted)
+        place[np.append(names, -1)[place] != wanted] = len(names)
+        _weigh(upper, evidence[place])
+        here, open_, one, of_code = np.zeros(1), np.ones(1), np.full(1, 0.5), np.zeros(256, np.int64)
+        for level in (*upper, *lower):
+            parent = of_code[level.shorter]
+            here = here[parent] + open_[parent] * level.stop * _estimate(*level.own)
+            open_ = open_[parent] * (1 - level.stop)
+            one = np.where(level.has_node, here + open_ * _estimate(*level.rest), one[parent])
+            of_code = level.of_code
+        one = one[of_code]
+        found += np.log10(np.where(lower[-1].one == 1, one, 1 - one))
+    return found[np.searchsorted(codes, asked)]
+
+
+def _distinct_codes(texts: list[bytes], parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct codes of some texts in order of their parts, these parts, and the place of each byte's code."""
+    place, codes = pd.factorize(np.concatenate([_gram_codes(*chunk) for chunk in _chunks(texts)]))
+    part = _part(codes, parts)
+    order = np.lexsort((codes, part))
+    rank = np.empty_like(order)
+    rank[order] = np.arange(len(order))
+    return codes[order], part[order], rank[place]
 
 
 def score_documents(docs: DataFrame, learned: DataFrame) -> DataFrame:
@@ -207,23 +265,41 @@ def score_documents(docs: DataFrame, learned: DataFrame) -> DataFrame:
     words (``base_score``), and of the whole text by context-tree weighting (``score``). A NULL text
     counts as empty; it has one token, the end. Repeated rows are scored once each.
 
-    The vocabulary grows with the corpus, so it is never broadcast. Documents are dealt into blocks,
-    and each block is handed the counts of its own words.
+    Vocabulary and contexts grow with the corpus, so they are never broadcast. Documents are dealt into
+    blocks, and each block is handed the counts of its own words and the chances of its own bytes.
     """
     spark = docs.sparkSession
     counts = count_corpus(learned)
-    model = spark.sparkContext.broadcast(train(counts))
     words = counts.where(F.col("kind") == WORD).select("key", "n")
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
     mass = np.log10(tokens + SMOOTHING * (distinct + 1))
     blocks = block_count(docs, BLOCK_BYTES)
+    grams = counts.where(F.col("kind") == GRAM)
+    parts = LEAST_PARTS + grams.count() // CODES_PER_PART
+    grams = grams.select(_part(F.col("key"), parts).alias("part"), "key", "n")
+    shared = spark.sparkContext.broadcast(shared_contexts(grams))
     dealt = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block"))
 
     def vocabulary(group: pd.DataFrame) -> pd.DataFrame:
         known = {word for text in group["text"] for word in words_of(text)} | {END}
         return pd.DataFrame({"block": group["block"].iloc[0], "key": [word_key(w) for w in known]})
 
-    def score(group: pd.DataFrame, counted: pd.DataFrame) -> pd.DataFrame:
+    def contexts(group: pd.DataFrame) -> pd.DataFrame:
+        codes, part, _ = _distinct_codes([_as_bytes(words_of(text)) for text in group["text"]], parts)
+        held, starts = np.unique(part, return_index=True)
+        return pd.DataFrame({"block": group["block"].iloc[0], "part": held,
+                             "codes": [c.tobytes() for c in np.split(codes, starts[1:])]})
+
+    def chances(grams: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
+        if asked.empty:
+            return pd.DataFrame({"block": [], "part": [], "chances": []})
+        codes = [np.frombuffer(c, np.int64) for c in asked["codes"]]
+        distinct = np.unique(np.concatenate(codes))
+        found = byte_chances(grams, distinct, shared.value).astype(np.float32)
+        return asked[["block", "part"]].assign(chances=[found[np.searchsorted(distinct, c)].tobytes() for c in codes])
+
+    def score(group: pd.DataFrame, handed: pd.DataFrame) -> pd.DataFrame:
+        counted = handed[handed["part"] < 0]
         count_of = dict(zip(counted["key"], counted["n"]))
         seen: dict[bytes, int] = {}
         rows, texts = [], []
@@ -234,12 +310,22 @@ def score_documents(docs: DataFrame, learned: DataFrame) -> DataFrame:
             number = np.array(found)
             rows.append((len(found), int((number > 0).sum()), np.log10(number + SMOOTHING).sum() - len(found) * mass))
         out = pd.DataFrame(rows, columns=["n_tokens", "n_known", "base_score"])
+        by_part = handed[handed["part"] >= 0].sort_values("part")["chances"]
+        chance = np.frombuffer(b"".join(by_part), np.float32)[_distinct_codes(texts, parts)[2]]
+        ends = np.cumsum([len(text) for text in texts])
         return out.assign(doc_id=group["doc_id"].astype("Int64").to_numpy(), train_tokens=tokens,
-                          score=log_probability(texts, *model.value))[
+                          score=np.add.reduceat(chance, np.append(0, ends[:-1]), dtype=np.float64))[
             ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"]]
 
-    vocabularies = dealt.groupBy("block").applyInPandas(vocabulary, "block long, key long").join(words, "key")
-    return dealt.groupBy("block").cogroup(vocabularies.groupBy("block")).applyInPandas(
+    by_block = dealt.groupBy("block")
+    vocabularies = by_block.applyInPandas(vocabulary, "block long, key long").join(words, "key")
+    asked = by_block.applyInPandas(contexts, "block long, part long, codes binary")
+    answers = grams.groupBy("part").cogroup(asked.groupBy("part")).applyInPandas(
+        chances, "block long, part long, chances binary")
+    # Numbers instead of NULL: pandas would turn the keys into floating-point numbers.
+    handed = vocabularies.selectExpr("block", "key", "n", "-1L AS part", "CAST(NULL AS BINARY) AS chances").union(
+        answers.selectExpr("block", "0L AS key", "0L AS n", "part", "chances"))
+    return by_block.cogroup(handed.groupBy("block")).applyInPandas(
         score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 

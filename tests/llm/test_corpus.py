@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
 from walletflow.llm import bpe, language, licenses, likelihood, packing, passages, quality, simhash, topk, toxicity
-from walletflow.llm.tokens import SPLIT_PATTERN, read_ranks, tokenizer_file
+from walletflow.llm.tokens import SPLIT_PATTERN, library_encoder, read_ranks, tokenizer_file
 
 SCHEMA = "doc_id long, text string, lang string, value string"
 RANDOM = random.Random(3)
@@ -96,6 +96,16 @@ def test_byte_pairs_round_trip(odd, empty):
             assert pairs.encode(text) == library.encode_ordinary(text)
 
 
+def test_blanks_among_other_whitespace():
+    path = tokenizer_file("byte_bpe_50k.tiktoken")
+    library = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(path), special_tokens={})
+    mixed = random.Random(5)
+    texts = ["a \u00a0 \u00a0 b", "a\n \nb", "a\n ", "a  b", *(
+        "".join(mixed.choices("a1'.   \u00a0\n\t\x1c\x85\u2003", k=mixed.randrange(1, 12))) for _ in range(20_000))]
+    for text in texts:
+        assert np.frombuffer(library_encoder(path)(text), "<u4").tolist() == library.encode_ordinary(text), repr(text)
+
+
 def test_packing_is_gapless_and_complete(odd, empty):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     tokenizer.encode_special_tokens = True

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import struct
 from collections.abc import Callable
 from functools import cache
@@ -14,6 +15,8 @@ import tiktoken
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CACHED_CHUNKS = 400_000
 LONGEST_CACHED = 64
+# A blank inside a match: whitespace before it, and whitespace or the end of the text after it.
+_INNER_BLANK = re.compile(r" (?!\S)(?<=\s )")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -52,9 +55,9 @@ class Chunks(dict):
 class TextEncoder:
     """Packed ids of whole texts, made from the encodings of short chunks.
 
-    No match of the split pattern contains a blank after another character, so a text falls
-    apart before its blanks and each chunk's ids are looked up. Only in runs of blanks can a
-    match hold several of them; texts with such runs are encoded in one piece.
+    Most matches of the split pattern hold a blank at their start only, so a text falls apart
+    before its blanks and each chunk's ids are looked up. Only in runs of whitespace of any kind
+    can a match hold a blank further on; texts with such runs are encoded in one piece.
     """
 
     def __init__(self, encode: Callable[[str], bytes]):
@@ -64,7 +67,7 @@ class TextEncoder:
     def __call__(self, text: str | None) -> bytes:
         if not text:
             return b""
-        if "  " in text:
+        if _INNER_BLANK.search(text):
             return self._encode(text)
         first, *rest = text.split(" ")
         return self._encode(first) + b"".join(map(self._after_blank.__getitem__, rest))

@@ -74,12 +74,12 @@ class TextEncoder:
 
 
 @cache
-def library_encoder(ranks_path: str) -> TextEncoder:
-    """An encoder that leaves the merging to the tokenizer library."""
+def library_encoder(ranks_path: str) -> Callable[[str | None], bytes]:
+    """An encoder of whole texts that leaves the merging to the tokenizer library and remembers nothing."""
     encode = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(ranks_path),
                                special_tokens={}).encode_ordinary
 
-    def packed(text: str) -> bytes:
-        ids = encode(text)
+    def packed(text: str | None) -> bytes:
+        ids = encode(text or "")
         return struct.pack(f"<{len(ids)}I", *ids)
-    return TextEncoder(packed)
+    return packed

@@ -10,6 +10,7 @@ import zlib
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
@@ -185,12 +186,24 @@ def test_toxicity_restores_disguised_words(spark, odd, empty):
     rows = [(prose(i, 30) + (" idiot" if i % 3 == 0 else ""), int(i % 3 == 0)) for i in range(300)]
     labelled = spark.createDataFrame(rows, "text string, toxic int")
     letters = toxicity.letter_model(labelled)
-    model = toxicity.train(labelled, letters)
+    rows = labelled.withColumn("doc_id", F.monotonically_increasing_id())
+    model = toxicity.train(rows, rows.select("doc_id", "toxic"), letters)
     docs = spark.createDataFrame([(1, prose(900, 30) + " 1d10t"), (2, prose(901, 30)), (3, "you idiooot"), (4, None)],
                                  "doc_id long, text string")
     score = {r.doc_id: r.toxicity for r in toxicity.score(docs, letters, model).collect()}
     assert score[1] > 0.7 and score[3] > 0.7 and score[2] < 0.3 and 0 <= score[4] < 0.7
-    assert toxicity.score(odd, letters, toxicity.train(empty.selectExpr("text", "1 AS toxic"), letters)).count() == len(ODD)
+    assert toxicity.score(odd, letters, toxicity.train(empty, empty.selectExpr("doc_id", "1 AS toxic"), letters)).count() == len(ODD)
+
+
+def test_spellings_are_restored(spark):
+    # Made-up sentences that teach the letter model; insults serve as test words only.
+    plain = "you are an idiot . you are a moron . what a whore . kiss my ass . a mean idiot said so to an ass".split(" . ")
+    restorer = toxicity.Restorer(toxicity.letter_model(spark.createDataFrame([(t,) for t in plain * 50], "text string")))
+    for disguised, restored in {
+            "you are a m o r o n": "you are a moron", "y o u a r e a n i d i o t": "you are an idiot", "idi0t!": "idiot",
+            "1d10t": "idiot", "whor3": "whore", "a$$": "ass", "iiddiioott": "idiot", "m.o.r.o.n": "moron",
+            "Moooron said 100%": "moron said 100%"}.items():
+        assert restorer.text(disguised) == restored
 
 
 def test_likelihood(spark, odd, empty):

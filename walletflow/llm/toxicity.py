@@ -28,10 +28,11 @@ STANDS_FOR = {
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e", "£": "l", "(": "c",
 }
 SUBSTITUTED, DROPPED, DROPPED_REPEAT, DROPPED_LETTER = -1.5, -1.0, -0.5, -20.0
-DROPPED_STAND_IN = -6.0
+DROPPED_STAND_IN, BOUNDARY = -8.0, -1.5
 _APART = re.compile(r"(?<!\w)[^\W_](?:[ .\-_*]{1,2}[^\W_]){2,}(?!\w)")
-# A letter three times in a row, or a sign or digit with a letter after it.
-_DISGUISED = re.compile(r"([^\W\d_])\1\1|[@$!|+€£(\d].*[^\W\d_]")
+_SIGNS = re.escape("".join(STANDS_FOR))
+# A letter three times in a row, only doubled letters, or a stand-in beside a letter.
+_DISGUISED = re.compile(rf"([^\W\d_])\1\1|^(?:([^\W\d_])\2){{2,}}$|[{_SIGNS}][^\W\d_]|[^\W\d_][{_SIGNS}]")
 _WORDS = re.compile(r"[^\W\d_]+")
 _LETTERS = 28  # the 26 letters, other characters that are letters (27) and the word boundary (0)
 SAMPLE_DOCUMENTS = 12_000
@@ -67,27 +68,39 @@ def letter_model(docs: DataFrame) -> np.ndarray:
 
 
 def decode(disguised: str, letters: np.ndarray) -> str:
-    """The likeliest reading of one disguised word (Viterbi over pairs of letters)."""
-    best = {(0, 0, ""): (0.0, "")}
+    """The likeliest reading of disguised words (Viterbi over pairs of letters).
+
+    A blank is a word boundary or nothing, whichever makes the letters around it likelier.
+    """
+    best: dict = {(0, 0, ""): (0.0, None)}
     for char in disguised:
         reached: dict = {}
         readings = [(c, SUBSTITUTED) for c in STANDS_FOR.get(char, "")]
-        if char.isalpha():
-            readings.append((char, 0.0))
+        if char.isalpha() or char == " ":
+            readings.append((char, BOUNDARY if char == " " else 0.0))
         for (before, last, sign), (score, text) in best.items():
-            if char == sign:
-                skip = DROPPED_REPEAT
+            if char == " ":
+                skip = 0.0
+            elif char == sign:
+                skip = DROPPED_REPEAT if char.isalpha() else 2 * SUBSTITUTED
             else:
                 skip = DROPPED_LETTER if char.isalpha() else DROPPED_STAND_IN if char in STANDS_FOR else DROPPED
             options = [((before, last, sign), score + skip, text)]
             for letter, cost in readings:
-                code = ord(letter) - 96 if "a" <= letter <= "z" else 27
-                options.append(((last, code, char), score + cost + letters[before, last, code], text + letter))
+                code = ord(letter) - 96 if "a" <= letter <= "z" else 0 if letter == " " else 27
+                if code or last:
+                    options.append(((last, code, char), score + cost + letters[before, last, code], (text, letter)))
             for state, value, reading in options:
                 if state not in reached or value > reached[state][0]:
                     reached[state] = (value, reading)
         best = reached
-    return max(((score + letters[before, last, 0], text) for (before, last, _), (score, text) in best.items()))[1]
+    _, text = max(((score + (letters[before, last, 0] if last else 0.0), text) for (before, last, _), (score, text)
+                   in best.items()), key=lambda end: end[0])
+    read = []
+    while text:
+        text, letter = text
+        read.append(letter)
+    return "".join(reversed(read)).strip()
 
 
 class Restorer:
@@ -98,17 +111,12 @@ class Restorer:
         self._words = Chunks(lambda word: _WORDS.findall(self.word(word)), RESTORED_CACHED)
 
     def word(self, word: str) -> str:
-        """One word as it is, or restored if it looks disguised."""
-        if not _DISGUISED.search(word):
-            return word
-        return self._decoded(word)
-
-    def _decoded(self, signs: str) -> str:
-        # Blocks keep the search short in very long runs.
-        return "".join(decode(signs[i:i + 64], self.letters) for i in range(0, len(signs), 64))
+        """One word as it is, or restored if it looks disguised. Exclamation marks after it are no letters."""
+        bare = word.rstrip("!")
+        return decode(bare, self.letters) if _DISGUISED.search(bare) else word
 
     def _split(self, text: str | None) -> list[str]:
-        return _APART.sub(lambda match: self._decoded(match.group()), (text or "").lower()).split()
+        return _APART.sub(lambda match: decode(match.group(), self.letters), (text or "").lower()).split()
 
     def text(self, text: str | None) -> str:
         """The restored text in lower case, with single blanks."""
@@ -153,13 +161,20 @@ def _fit(samples: list[tuple[int, list[int]]], size: int) -> tuple[np.ndarray, f
     return weights, bias
 
 
-def train(labelled: DataFrame, letters: np.ndarray) -> tuple[dict[str, float], float]:
-    """``(feature weights, bias)`` from rows ``(text, toxic)``; at most ``SAMPLE_DOCUMENTS`` of them are used.
+def train(docs: DataFrame, labels: DataFrame, letters: np.ndarray) -> tuple[dict[str, float], float]:
+    """``(feature weights, bias)`` from texts ``(doc_id, text)`` and their labels ``(doc_id, toxic)``.
 
-    The sample is drawn by a hash of the text, once per text, so copies do not weigh more.
+    At most ``SAMPLE_DOCUMENTS`` texts are used. They are drawn by a hash of the text, once per text, so
+    copies do not weigh more. Only ids, hashes and labels are shuffled; the drawn texts are then
+    fetched where they lie. Rows without id, text or label teach nothing.
     """
-    sample = labelled.where("text IS NOT NULL AND toxic IS NOT NULL").select("text", "toxic").withColumn(
-        "row", F.xxhash64("text")).dropDuplicates(["row"]).orderBy("row").limit(SAMPLE_DOCUMENTS)
+    hashed = docs.where("text IS NOT NULL").select("doc_id", F.xxhash64("text").alias("row"))
+    drawn = materialize(hashed.join(labels.where("toxic IS NOT NULL").select("doc_id", F.col("toxic").cast("int")), "doc_id")
+                        .groupBy("row").agg(F.min(F.struct("doc_id", "toxic")).alias("first"))
+                        .orderBy("row").limit(SAMPLE_DOCUMENTS).select("row", "first.*"), "drawn-documents")
+    # No more rows than SAMPLE_DOCUMENTS are sent to every task.
+    sample = docs.select("doc_id", "text", F.xxhash64("text").alias("row")).join(
+        F.broadcast(drawn), ["doc_id", "row"]).dropDuplicates(["row"])
 
     def described(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         restorer = Restorer(letters)
@@ -207,6 +222,6 @@ def run_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, sf_dir, "labels").where(fold("doc_id", 3) != 1).select("doc_id", "toxic")
     letters = letter_model(docs)
-    scored = score(docs, letters, train(docs.join(labels, "doc_id"), letters))
+    scored = score(docs, letters, train(docs, labels, letters))
     return scored.select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), F.col("toxicity").alias("score"),
                          (F.col("toxicity") >= THRESHOLD).cast("int").alias("predicted"))

@@ -144,7 +144,8 @@ def _places(patterns: list[tuple[int, np.ndarray]]) -> pd.DataFrame:
 def pack(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS, grid: int = GRID_TOKENS) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``, the place of each within its sequence.
 
-    Needs columns ``doc_id, start, length`` with lengths from 1 to ``sequence_tokens``; others are kept.
+    Needs columns ``doc_id, start, length`` with lengths from 1 to ``sequence_tokens``; others are kept,
+    but for earlier values of the two new ones.
     Pieces fill a sequence without gaps from offset 0. Rounding lengths up to ``grid`` costs
     less than ``grid`` tokens of padding a piece. Repeated rows are packed once each.
 
@@ -152,9 +153,9 @@ def pack(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS, grid: int =
     salted parts, so a length that very many pieces share is spread over the cluster.
     """
     spark = pieces.sparkSession
-    sized = materialize(pieces.withColumns({
-        "_size": F.ceil(F.col("length") / grid).cast("int"),
-        "_salt": F.pmod(F.xxhash64("doc_id", "start"), F.lit(SALTS)).cast("int")}), "pieces")
+    sized = materialize(pieces.drop("sequence_id", "offset").select(
+        F.struct("*").alias("piece"), "doc_id", "start", "length", F.ceil(F.col("length") / grid).cast("int").alias("_size"),
+        F.pmod(F.xxhash64("doc_id", "start"), F.lit(SALTS)).cast("int").alias("_salt")), "pieces")
     parts = sized.groupBy("_size", "_salt").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("_size").orderBy("_salt").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.select("_size", "_salt", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"), "_n")
@@ -175,7 +176,7 @@ def pack(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS, grid: int =
         "_position": F.expr("position + (_rank - first) % uses")})
     earlier = Window.partitionBy("sequence_id").orderBy("_position").rowsBetween(Window.unboundedPreceding, -1)
     return numbered.withColumn("offset", F.coalesce(F.sum("length").over(earlier), F.lit(0))).select(
-        *pieces.columns, "sequence_id", "offset")
+        "piece.*", "sequence_id", "offset")
 
 
 def pack_documents(docs: DataFrame, ranks_path: str) -> DataFrame:

@@ -2,6 +2,11 @@
 
 Each stage takes the documents that the one before it kept and returns those that it keeps;
 the last one returns the packed pieces. Stages are written as Parquet in between.
+
+A document without text or words fails the quality rules and goes there. Repeated rows of one
+document count as copies, so one stays. Documents without an id pass all filters, but neither lose
+repeated passages nor keep others from losing theirs; each is packed. Further columns are carried along
+until packing, whatever their names. Without documents there are no pieces.
 """
 
 from __future__ import annotations
@@ -17,16 +22,21 @@ from walletflow.session import apply_defaults
 LEAST_LANGUAGE_SCORE = 0.5
 
 
+def _texts(docs: DataFrame) -> DataFrame:
+    """Each row's text beside the whole row, so that no column of ``docs`` meets one that a stage adds."""
+    return docs.select(F.struct("*").alias("row"), "text")
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the current quality policy."""
-    return quality.rule_ledger(docs).where(quality.passes()).select(docs.columns)
+    return quality.rule_ledger(_texts(docs)).where(quality.passes()).select("row.*")
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a recognised language; the model learns from the stated languages."""
-    predicted = language.predict(docs, language.train(docs))
+    predicted = language.predict(_texts(docs), language.train(docs))
     known = (F.col("language.lang_pred") != language.UNKNOWN) & (F.col("language.score") >= LEAST_LANGUAGE_SCORE)
-    return predicted.where(known).select(docs.columns)
+    return predicted.where(known).select("row.*")
 
 
 def simhash_near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

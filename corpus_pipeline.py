@@ -11,6 +11,8 @@ until packing, whatever their names. Without documents there are no pieces.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,21 +24,22 @@ from walletflow.session import apply_defaults
 LEAST_LANGUAGE_SCORE = 0.5
 
 
-def _texts(docs: DataFrame) -> DataFrame:
-    """Each row's text beside the whole row, so that no column of ``docs`` meets one that a stage adds."""
-    return docs.select(F.struct("*").alias("row"), "text")
+def _filtered(docs: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``keep(docs)`` with all columns but the text numbered meanwhile, so that none meets one that a stage adds."""
+    names = [c if c == "text" else f"_{i}" for i, c in enumerate(docs.columns)]
+    return keep(docs.toDF(*names)).select(names).toDF(*docs.columns)
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the current quality policy."""
-    return quality.rule_ledger(_texts(docs)).where(quality.passes()).select("row.*")
+    return _filtered(docs, lambda texts: quality.rule_ledger(texts).where(quality.passes()))
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a recognised language; the model learns from the stated languages."""
-    predicted = language.predict(_texts(docs), language.train(docs))
+    model = language.train(docs)
     known = (F.col("language.lang_pred") != language.UNKNOWN) & (F.col("language.score") >= LEAST_LANGUAGE_SCORE)
-    return predicted.where(known).select("row.*")
+    return _filtered(docs, lambda texts: language.predict(texts, model).where(known))
 
 
 def simhash_near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import glob
+import time
 from datetime import datetime, timezone
 
 import pytest
@@ -12,7 +14,7 @@ from walletflow.plans.catalog import channel_of, ledger_of, messages_of
 from walletflow.plans.ingest import appended_rows, classify_load, ingest_backfill
 from walletflow.schemas import MESSAGE_SCHEMA
 from walletflow.session import path_exists
-from walletflow.sources.ledger import read_ledger, seed_ledger
+from walletflow.sources.ledger import ledger_near, read_ledger, seed_ledger
 from walletflow.streaming import live_jobs as L
 from walletflow.streaming.live import LiveIngestSink, run_until_drained, start_live_ingest
 
@@ -153,14 +155,78 @@ def test_report_state_over_many_batches(spark, sf001, workdir):
         [tuple(r) for r in R.wallet_summary(final).collect()]
     assert [tuple(r) for r in state.wallet_roi(spark).collect()] == \
         [tuple(r) for r in R.wallet_roi(final, R.REPORT_AS_OF).collect()]
-    # A retried batch folds in the same rows again without double counting.
-    from walletflow.plans.ingest import appended_rows as rows_of
-    version = f"{workdir}/state/partials/batch=2"
-    before = sorted(tuple(r) for r in spark.read.parquet(version).collect())
-    rows = spark.read.parquet(f"{workdir}/staging/batch=2/outcome")
-    state.update(spark, 2, rows_of(rows))
-    assert sorted(tuple(r) for r in spark.read.parquet(version).collect()) == before
-    assert len(before) > 0
+    assert len(state.versions(spark)) == state.keep_versions
+    # A retried batch is in already, for this process and for one that starts anew.
+    rows = appended_rows(spark.read.parquet(f"{workdir}/staging/batch=2/outcome"))
+    before = sorted(tuple(r) for r in state.partials(spark).collect())
+    for same in (state, LiveReportState(f"{workdir}/state", R.REPORT_AS_OF)):
+        same.update(spark, "live-2", rows)
+        assert sorted(tuple(r) for r in same.partials(spark).collect()) == before
+    assert len(before) > 0 and rows.count() > 0
+
+
+@pytest.fixture()
+def new_run(workdir):
+    return L.LiveRun(workdir, f"{workdir}/ledger", f"{workdir}/rejects", f"{workdir}/checkpoint", f"{workdir}/staging")
+
+
+def test_bootstrap_stores_what_either_job_would(spark, sf001, new_run):
+    from walletflow.plans import reports as R
+    channel_id, self_id = channel_of(spark, sf001)
+    landing = f"{new_run.workspace}/landing"
+    land_in_chunks(deliveries(spark, sf001), landing, 3)
+
+    def start():
+        return L.bootstrap_ledger(spark, messages_of(spark, sf001), landing, new_run, channel_id, self_id, max_files_per_trigger=1)
+
+    reports = start()
+    alone = [appended_rows(classify_load(deliveries(spark, sf001), None, channel_id, "live", self_id)),
+             appended_rows(classify_load(messages_of(spark, sf001), None, channel_id))]
+    possible = {tuple(r) for rows in alone for r in rows.drop("id").collect()}
+    stored = read_ledger(spark, new_run.ledger_path)
+    found = [tuple(r) for r in stored.drop("id").collect()]
+    assert set(found) <= possible
+    place = stored.drop("id").columns.index("message_id")
+    assert sorted(r[place] for r in found) == sorted({r[place] for r in possible})
+    assert [tuple(r) for r in reports.wallet_summary(spark).collect()] == \
+        [tuple(r) for r in R.wallet_summary(stored.drop("trade_date")).collect()]
+    assert {r[0].split("-")[0] for r in spark.read.parquet(new_run.rejects_path).select("load_id").distinct().collect()} == \
+        {"backfill", "live"}
+    start()
+    assert read_ledger(spark, new_run.ledger_path).count() == len(found)
+
+
+def test_live_batch_is_stored_while_history_is_classified(spark, new_run):
+    """The history's only partition waits for the live rows to appear in the ledger, which they can't if it holds the turn."""
+    ledger = new_run.ledger_path
+
+    def after_live_rows(batches):
+        waited = 0.0
+        while not glob.glob(f"{ledger}/trade_date=*/*.parquet"):
+            time.sleep(0.2)
+            waited += 0.2
+            assert waited < 120, "no live row was stored during the history load"
+        yield from batches
+
+    history = messages_df(spark, [message(i, [BASE_ALERT]) for i in (1, 2, 3)]).coalesce(1).mapInPandas(
+        after_live_rows, MESSAGE_SCHEMA)
+    landing = f"{new_run.workspace}/landing"
+    messages_df(spark, [message(i, [BASE_ALERT.replace("MOON", "LIVE")]) for i in (3, 4)]).write.parquet(landing)
+    reports = L.bootstrap_ledger(spark, history, landing, new_run, CHANNEL, SELF)
+    assert {r.message_id: r.ticker for r in read_ledger(spark, ledger).collect()} == {1: "MOON", 2: "MOON", 3: "LIVE", 4: "LIVE"}
+    assert reports.wallet_summary(spark).first().total_sells == 4
+    late = spark.read.parquet(new_run.rejects_path).collect()
+    assert [(r.message_id, r.reject_reason) for r in late] == [(3, "duplicate")]
+
+
+def test_ledger_lookup_skips_what_lies_between(spark, workdir):
+    day = 1 << 49
+    rows = [message(i * day + k, [BASE_ALERT]) for i in range(1, 9) for k in range(3)]
+    ingest_backfill(spark, messages_df(spark, rows), f"{workdir}/ledger", f"{workdir}/rejects", f"{workdir}/s", CHANNEL)
+    asked = spark.createDataFrame([(day,), (day + 1,), (7 * day + 1,), (None,)], "message_id long")
+    assert sorted(r.message_id for r in ledger_near(spark, f"{workdir}/ledger", asked).collect()) == [day, day + 1, 7 * day + 1]
+    assert ledger_near(spark, f"{workdir}/ledger", asked, most_ranges=1).count() == 3 * 6 + 2
+    assert ledger_near(spark, f"{workdir}/ledger", asked.limit(0)).count() == 0
 
 
 def test_concurrent_loads_store_each_message_once(spark, sf001):

@@ -14,11 +14,17 @@ looking up stored ids share that partitioning.
 Loads are idempotent: the outcome of a load is materialized in a staging
 folder before anything is appended, and a message already stored is never
 appended again, so a rerun appends nothing.
+
+Several loads may fill one ledger at the same time. Each classifies its inputs without
+waiting for the others and only takes turns to commit: then it looks once more for
+messages that another load has stored meanwhile.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -31,10 +37,11 @@ from walletflow.operators.parse import alert_fields, amount_sol_text, pnl_text
 from walletflow.operators.quality import DECIMAL_FIELDS, typed_columns, validity_flags
 from walletflow.schemas import LEDGER_COLUMNS, REJECT_COLUMNS, REJECT_TABLE_SCHEMA, TYPED_ALERT_COLUMNS
 from walletflow.session import path_exists, read_marker, write_marker
-from walletflow.sources.ledger import materialize, read_ledger, with_trade_date, write_ledger_rows
+from walletflow.sources.ledger import ledger_near, materialize, read_ledger, with_trade_date, write_ledger_rows
 
 MODES = ("backfill", "live")
-
+# Called after a load's rows are stored, with the load's id and the rows.
+RefreshFn = Callable[[SparkSession, str, DataFrame], None]
 
 
 def _typed_embeds(embeds: DataFrame, policy: str) -> DataFrame:
@@ -161,24 +168,58 @@ def read_rejects(spark: SparkSession, rejects_path: str, load_id: str | None = N
     return df.select(*REJECT_COLUMNS)
 
 
+def commit_load(spark: SparkSession, outcome: DataFrame, ledger_path: str, rejects_path: str, staging_path: str,
+                load_id: str, turn: AbstractContextManager, refresh: RefreshFn | None = None) -> LoadResult:
+    """Store a classified load in a ledger that others write to as well.
+
+    ``outcome`` is materialized, so its random ids are fixed. ``turn`` is held while rows are looked up and
+    appended; loads of one ledger share it. A message that another load stored since ``outcome``
+    was classified becomes a ``duplicate`` reject. Rows that an earlier, failed attempt of this
+    commit has appended are recognised by their id and not appended again, so committing twice equals once.
+    """
+    rows = appended_rows(outcome)
+    with turn:
+        ledger = ledger_near(spark, ledger_path, rows)
+        if ledger is None:
+            fresh = stored = rows
+            lost = rows.select("message_id").limit(0)
+        else:
+            found = materialize(rows.select("message_id", "id").join(
+                ledger.select("message_id", F.col("id").alias("stored_id")), "message_id"), f"{staging_path}/found")
+            lost = found.where("stored_id <> id").select("message_id")
+            fresh = rows.join(found.select("message_id"), "message_id", "left_anti")
+            stored = rows.join(lost, "message_id", "left_anti")
+        write_ledger_rows(fresh, ledger_path)
+        if refresh is not None:
+            refresh(spark, load_id, stored)
+    late = outcome.where("reject_reason IS NULL").join(lost, "message_id", "left_semi").withColumn(
+        "reject_reason", F.lit("duplicate"))
+    write_rejects(rejected_rows(outcome).unionByName(rejected_rows(late)), rejects_path, load_id)
+    return LoadResult(load_id, stored, read_rejects(spark, rejects_path, load_id), outcome)
+
+
 def ingest_backfill(spark: SparkSession, messages: DataFrame, ledger_path: str, rejects_path: str,
-                    staging_path: str, channel_id: int, policy: str = "scaled",
-                    load_id: str | None = None) -> LoadResult:
+                    staging_path: str, channel_id: int, policy: str = "scaled", load_id: str | None = None,
+                    turn: AbstractContextManager | None = None, refresh: RefreshFn | None = None) -> LoadResult:
     """Load exported history into the ledger, skipping messages already stored.
 
     Works on a first run (no ledger yet). The outcome is materialized in
     ``staging_path`` first; then the new rows are appended (partitioned by
     ``trade_date``) and the rejects written beside the ledger. A second run on
-    the same input appends nothing.
+    the same input appends nothing. If others write to the ledger meanwhile, all of them need the
+    same ``turn`` (a lock).
     """
     load_id = load_id or f"backfill-{uuid.uuid4().hex[:12]}"
     ledger = read_ledger(spark, ledger_path) if path_exists(spark, ledger_path) else None
     outcome = materialize(classify_load(messages, ledger, channel_id, "backfill", policy=policy),
                           f"{staging_path}/outcome")
+    if turn is not None:
+        return commit_load(spark, outcome, ledger_path, rejects_path, staging_path, load_id, turn, refresh)
     appended = appended_rows(outcome)
     write_ledger_rows(appended, ledger_path)
-    rejects = rejected_rows(outcome)
-    write_rejects(rejects, rejects_path, load_id)
+    if refresh is not None:
+        refresh(spark, load_id, appended)
+    write_rejects(rejected_rows(outcome), rejects_path, load_id)
     return LoadResult(load_id, appended, read_rejects(spark, rejects_path, load_id), outcome)
 
 

@@ -2,8 +2,7 @@
 
 A stored ``message_id`` is never inserted again or updated: appends go
 through an anti-join on ``message_id`` (`new_transactions`). Parquet has no
-unique index, so one writer at a time may append; `streaming.live` and
-`plans.ingest` serialise their commits.
+unique index, so writers that share a ledger take turns to commit (`plans.ingest.commit_load`).
 """
 
 from __future__ import annotations
@@ -32,6 +31,27 @@ def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LEDGER_TABLE_SCHEMA).parquet(path)
 
 
+def ledger_near(spark: SparkSession, path: str, messages: DataFrame, most_ranges: int = 32) -> DataFrame | None:
+    """The ledger's rows around the ids of ``messages``; None if there is no ledger yet.
+
+    Ids grow with time, but late deliveries make a batch span weeks. So the ids are covered by
+    several narrow ranges, and file statistics on ``message_id`` skip what lies between them.
+    A stored message is found whatever creation time a redelivery carries.
+    """
+    if not path_exists(spark, path):
+        return None
+    # Ids are grouped by their high bits, about two thirds of a day each.
+    spans = sorted(tuple(r) for r in messages.where("message_id IS NOT NULL").groupBy(F.shiftright("message_id", 48).alias("span"))
+                   .agg(F.min("message_id").alias("low"), F.max("message_id").alias("high")).select("low", "high").collect())
+    gaps = sorted(((b[0] - a[1], i + 1) for i, (a, b) in enumerate(zip(spans, spans[1:]))), reverse=True)
+    cuts = [0, *sorted(i for _, i in gaps[:most_ranges - 1]), len(spans)]
+    near = F.lit(False)
+    for first, after in zip(cuts, cuts[1:]):
+        if first < after:
+            near = near | F.col("message_id").between(spans[first][0], spans[after - 1][1])
+    return read_ledger(spark, path).where(near)
+
+
 def with_trade_date(rows: DataFrame) -> DataFrame:
     """Add the partition column: the date of the UTC wall-clock timestamp."""
     return rows.withColumn("trade_date", F.to_date(F.col("timestamp")))

@@ -8,14 +8,11 @@ plan in live mode inside ``foreachBatch``:
    are the only state, shared with history loads and kept forever;
 2. materialize the outcome under ``staging_root/batch=N`` (a retried batch
    reuses it, so its rejects do not turn into duplicates);
-3. append the new rows, skipping any a failed earlier attempt of the same
-   batch already appended, and write the batch's rejects partition;
-4. optionally refresh reports from the batch's rows, then record the batch
-   as committed.
+3. wait for its turn and commit: append the rows that nobody has stored
+   meanwhile, refresh reports from them, and write the batch's rejects;
+4. record the batch as committed.
 
-The ledger lookup is pruned to the trade dates of the batch: a message's
-ledger row lives in the partition of its creation date, and a redelivery
-keeps its creation time, so older partitions cannot hold it.
+Of the ledger, only narrow ranges around the batch's message ids are read.
 
 Results do not depend on batch boundaries because deliveries arrive in
 ``ingest_seq`` order and the first valid embed of the first delivery that
@@ -25,39 +22,22 @@ has one wins, in a batch or against the ledger.
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from walletflow.operators.dedup import stored_message_ids
-from walletflow.plans.ingest import appended_rows, classify_load, rejected_rows, write_rejects
+from walletflow.plans.ingest import RefreshFn, classify_load, commit_load
 from walletflow.session import path_exists, write_marker
-from walletflow.sources.ledger import materialize, read_ledger, write_ledger_rows
+from walletflow.sources.ledger import ledger_near, materialize
 from walletflow.sources.messages import stream_messages
 
-RefreshFn = Callable[[SparkSession, int, DataFrame], None]
-
-
-def _ledger_near(spark: SparkSession, ledger_path: str, batch: DataFrame) -> DataFrame | None:
-    """The ledger's rows between the batch's smallest and largest message id.
-
-    A stored message is found whatever creation time a redelivery carries. File statistics
-    on ``message_id`` skip what lies outside.
-    """
-    if not path_exists(spark, ledger_path):
-        return None
-    low, high = batch.agg(F.min("message_id"), F.max("message_id")).first()
-    ledger = read_ledger(spark, ledger_path)
-    return ledger.limit(0) if low is None else ledger.filter(F.col("message_id").between(low, high))
-
 
 class LiveIngestSink:
     """The ``foreachBatch`` function of the live ingest."""
 
     def __init__(self, ledger_path: str, rejects_path: str, staging_root: str, channel_id: int,
-                 self_id: int | None, policy: str = "scaled", lock: threading.Lock | None = None,
+                 self_id: int | None, policy: str = "scaled", turn: AbstractContextManager | None = None,
                  refresh: RefreshFn | None = None, load_prefix: str = "live"):
         self.ledger_path = ledger_path
         self.rejects_path = rejects_path
@@ -65,7 +45,7 @@ class LiveIngestSink:
         self.channel_id = channel_id
         self.self_id = self_id
         self.policy = policy
-        self.lock = lock or threading.Lock()
+        self.turn = turn or threading.Lock()
         self.refresh = refresh
         self.load_prefix = load_prefix
 
@@ -77,32 +57,23 @@ class LiveIngestSink:
         committed = f"{self.batch_dir(batch_id)}/_COMMITTED"
         if path_exists(spark, committed):
             return
-        with self.lock:
-            outcome_path = f"{self.batch_dir(batch_id)}/outcome"
-            if path_exists(spark, f"{outcome_path}/_SUCCESS"):
-                outcome = spark.read.parquet(outcome_path)
-            else:
-                ledger = _ledger_near(spark, self.ledger_path, batch)
-                outcome = materialize(
-                    classify_load(batch, ledger, self.channel_id, "live", self.self_id, self.policy), outcome_path)
-            # The batch's rows: new against the ledger as it was before the batch.
-            batch_rows = appended_rows(outcome)
-            to_write = batch_rows
-            current = _ledger_near(spark, self.ledger_path, outcome.filter(F.col("reject_reason").isNull()))
-            if current is not None:
-                to_write = batch_rows.join(stored_message_ids(current), "message_id", "left_anti")
-            write_ledger_rows(to_write, self.ledger_path)
-            write_rejects(rejected_rows(outcome), self.rejects_path, f"{self.load_prefix}-{batch_id}")
-            if self.refresh is not None:
-                self.refresh(spark, batch_id, batch_rows)
-            write_marker(spark, committed, str(batch_id))
+        outcome_path = f"{self.batch_dir(batch_id)}/outcome"
+        if path_exists(spark, f"{outcome_path}/_SUCCESS"):
+            outcome = spark.read.parquet(outcome_path)
+        else:
+            ledger = ledger_near(spark, self.ledger_path, batch)
+            outcome = materialize(
+                classify_load(batch, ledger, self.channel_id, "live", self.self_id, self.policy), outcome_path)
+        commit_load(spark, outcome, self.ledger_path, self.rejects_path, self.batch_dir(batch_id),
+                    f"{self.load_prefix}-{batch_id}", self.turn, self.refresh)
+        write_marker(spark, committed, str(batch_id))
 
 
 def start_live_ingest(spark: SparkSession, source_path: str, ledger_path: str, rejects_path: str,
                       checkpoint_path: str, staging_root: str, channel_id: int, self_id: int | None,
                       policy: str = "scaled", trigger: dict | None = None,
                       max_files_per_trigger: int | None = None, refresh: RefreshFn | None = None,
-                      lock: threading.Lock | None = None, source_format: str = "parquet",
+                      turn: AbstractContextManager | None = None, source_format: str = "parquet",
                       query_name: str | None = None) -> StreamingQuery:
     """Start the live ingest stream; returns the running query.
 
@@ -113,7 +84,7 @@ def start_live_ingest(spark: SparkSession, source_path: str, ledger_path: str, r
     """
     stream = stream_messages(spark, source_path, format=source_format,
                              max_files_per_trigger=max_files_per_trigger)
-    sink = LiveIngestSink(ledger_path, rejects_path, staging_root, channel_id, self_id, policy, lock, refresh)
+    sink = LiveIngestSink(ledger_path, rejects_path, staging_root, channel_id, self_id, policy, turn, refresh)
     writer = (stream.writeStream.foreachBatch(sink)
               .option("checkpointLocation", checkpoint_path)
               .trigger(**(trigger or {"processingTime": "10 seconds"})))

@@ -9,6 +9,7 @@ trigger.
 from __future__ import annotations
 
 import threading
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,11 +49,11 @@ def prepare_live_run(spark: SparkSession, root: str, name: str, seed: bool = Tru
 
 
 def drain_live(spark: SparkSession, run: LiveRun, source_path: str, channel_id: int, self_id: int,
-               refresh=None, lock: threading.Lock | None = None, max_files_per_trigger: int | None = None) -> None:
+               refresh=None, turn: threading.Lock | None = None, max_files_per_trigger: int | None = None) -> None:
     """Process every delivery file under ``source_path`` that the checkpoint has not seen."""
     query = start_live_ingest(spark, source_path, run.ledger_path, run.rejects_path, run.checkpoint_path,
                               run.staging_root, channel_id, self_id, trigger=AVAILABLE_NOW, refresh=refresh,
-                              lock=lock, max_files_per_trigger=max_files_per_trigger)
+                              turn=turn, max_files_per_trigger=max_files_per_trigger)
     run_until_drained(query)
 
 
@@ -142,39 +143,68 @@ def run_merge_backfill_and_live(spark: SparkSession, root: str) -> DataFrame:
             .unionByName(live_rows.withColumn("source", F.lit("live"))))
 
 
-def run_concurrent_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """History load and live ingest running at the same time into one ledger.
-
-    Both jobs run in this driver and share one commit lock, so their
-    classify-and-append steps never interleave: each sees every message the
-    other stored, and a message is stored once, by whichever job reaches it
-    first. Returns every appended row with the job that stored it.
-    """
-    channel_id, self_id = channel_of(spark, root)
-    run = prepare_live_run(spark, root, "concurrent")
-    before = snapshot_ids(spark, run, "seed")
-    lock = threading.Lock()
+def _at_the_same_time(history: Callable[[], None], live: Callable[[], None]) -> None:
+    """Run a history load in a thread of its own while the live ingest runs in this one."""
     errors: list[BaseException] = []
-    backfill_ids: list[DataFrame] = []
 
-    def backfill() -> None:
+    def load() -> None:
         try:
-            with lock:
-                result = ingest_backfill(spark, messages_of(spark, root), run.ledger_path, run.rejects_path,
-                                         f"{run.workspace}/backfill-staging", channel_id)
-                path = f"{run.workspace}/ids_backfill"
-                result.appended.select("id").write.mode("overwrite").parquet(path)
-                backfill_ids.append(spark.read.parquet(path))
-        except BaseException as exc:
-            errors.append(exc)
-
-    worker = threading.Thread(target=backfill, name="history-load")
+            history()
+        except BaseException as error:
+            errors.append(error)
+
+    worker = threading.Thread(target=load, name="history-load")
     worker.start()
-    drain_live(spark, run, open_folder(spark, root).live_messages, channel_id, self_id, lock=lock)
-    worker.join()
+    try:
+        live()
+    finally:
+        worker.join()
     if errors:
         raise errors[0]
-    appended = appended_since_seed(spark, run, before)
-    from_backfill = appended.join(backfill_ids[0].withColumn("_b", F.lit(True)), "id", "left")
-    return (from_backfill.withColumn("source", F.when(F.col("_b"), F.lit("backfill")).otherwise(F.lit("live")))
-            .drop("_b"))
+
+
+def bootstrap_ledger(spark: SparkSession, messages: DataFrame, source_path: str, run: LiveRun, channel_id: int,
+                     self_id: int, as_of: str = REPORT_AS_OF, max_files_per_trigger: int | None = None) -> LiveReportState:
+    """Fill a new ledger from the history and from live deliveries at the same time.
+
+    The history load may take hours. Meanwhile every micro-batch of deliveries is stored as it
+    arrives; both only take turns to commit, and a message that both know is stored by whichever comes first. The
+    wallet reports of the returned state follow every commit of either. Rejects of both are written
+    to the run's rejects table. Running it again on the same folders adds nothing.
+    """
+    turn = threading.Lock()
+    reports = LiveReportState(f"{run.workspace}/report_state", as_of)
+    reports.initialize(spark, read_ledger(spark, run.ledger_path))
+    _at_the_same_time(
+        lambda: ingest_backfill(spark, messages, run.ledger_path, run.rejects_path, f"{run.workspace}/backfill-staging",
+                                channel_id, turn=turn, refresh=reports.update),
+        lambda: drain_live(spark, run, source_path, channel_id, self_id, refresh=reports.update, turn=turn,
+                           max_files_per_trigger=max_files_per_trigger))
+    return reports
+
+
+def run_bootstrap_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """The ledger of a new installation, filled from the folder's history and deliveries."""
+    channel_id, self_id = channel_of(spark, root)
+    run = prepare_live_run(spark, root, "bootstrap", seed=False)
+    bootstrap_ledger(spark, messages_of(spark, root), open_folder(spark, root).live_messages, run, channel_id, self_id)
+    return read_ledger(spark, run.ledger_path).select(*LEDGER_TABLE_COLUMNS)
+
+
+def run_concurrent_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """History load and live ingest running at the same time into one existing ledger.
+
+    Returns every appended row with the job that stored it.
+    """
+    channel_id, self_id = channel_of(spark, root)
+    run = prepare_live_run(spark, root, "concurrent")
+    before, turn = snapshot_ids(spark, run, "seed"), threading.Lock()
+    staging = f"{run.workspace}/backfill-staging"
+    _at_the_same_time(
+        lambda: ingest_backfill(spark, messages_of(spark, root), run.ledger_path, run.rejects_path, staging, channel_id,
+                                turn=turn),
+        lambda: drain_live(spark, run, open_folder(spark, root).live_messages, channel_id, self_id, turn=turn))
+    # Every appended row keeps the id that its load gave it.
+    loaded = spark.read.parquet(f"{staging}/outcome").where("reject_reason IS NULL").select("id", F.lit(True).alias("_loaded"))
+    return appended_since_seed(spark, run, before).join(loaded, "id", "left").withColumn(
+        "source", F.when(F.col("_loaded"), "backfill").otherwise("live")).select(*LEDGER_TABLE_COLUMNS, "source")

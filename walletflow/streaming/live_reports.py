@@ -9,12 +9,12 @@ is therefore one row per wallet plus one row per sold pair - it grows with
 wallets and tokens, not with the ledger - and each micro-batch folds in only
 the rows it appended:
 
-* ``partials/batch=N``: per-wallet totals after batch N (``batch=-1`` holds
-  the totals of the ledger the stream started from);
-* ``sold_pairs/batch=N``: the pairs first sold in batch N.
+* ``partials/N-load``: per-wallet totals after N loads, the last of them named; version 0 holds
+  the totals of the ledger the state started from;
+* ``sold_pairs/version=N``: the pairs first sold in that load.
 
-A retried batch N rebuilds its versions from those of earlier batches, so
-replays change nothing. Reports are projections of the latest partials.
+Every load counts once: one that is folded in already changes nothing. The last few versions are kept.
+Reports are projections of the latest one.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from walletflow.operators import wallets as W
 from walletflow.schemas import SUM_SOL
-from walletflow.session import path_exists
+from walletflow.session import path_exists, write_marker
 
 SUM_COLUMNS = ["successful_sells", "total_sells", "buy_rows", "sol_bought", "sol_sold", "total_contracts_traded"]
 
@@ -79,58 +79,73 @@ def merge_partials(before: DataFrame, delta: DataFrame) -> DataFrame:
 
 
 class LiveReportState:
-    """Versioned per-wallet totals under ``root``, refreshed after each micro-batch."""
+    """Versioned per-wallet totals under ``root``, refreshed after each load.
 
-    def __init__(self, root: str, as_of: str):
+    Loads that share a ledger call `update` in turn, never at the same time.
+    """
+
+    def __init__(self, root: str, as_of: str, keep_versions: int = 4):
         self.root = root.rstrip("/")
         self.as_of = as_of
-
-    def _partials_path(self, batch_id: int) -> str:
-        return f"{self.root}/partials/batch={batch_id}"
-
-    def _latest_before(self, spark: SparkSession, batch_id: int) -> int:
-        jvm = spark.sparkContext._jvm
-        base = jvm.org.apache.hadoop.fs.Path(f"{self.root}/partials")
-        fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        done = []
-        for status in fs.listStatus(base):
-            name = status.getPath().getName()
-            if name.startswith("batch=") and path_exists(spark, f"{status.getPath().toString()}/_SUCCESS"):
-                version = int(name.split("=", 1)[1])
-                if version < batch_id:
-                    done.append(version)
-        if not done:
-            raise RuntimeError(f"no report state before batch {batch_id} under {self.root}")
-        return max(done)
+        self.keep_versions = keep_versions
+        self._known: list[str] | None = None  # complete versions, oldest first
+        self._written: set[str] = set()  # those that this object wrote
+
+    def _folder(self, spark: SparkSession, path: str):
+        hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+    def versions(self, spark: SparkSession) -> list[str]:
+        """Names of the complete versions, oldest first; storage is listed once only."""
+        if self._known is None:
+            fs, base = self._folder(spark, f"{self.root}/partials")
+            names = [s.getPath().getName() for s in fs.listStatus(base)] if fs.exists(base) else []
+            self._known = sorted((n for n in names if path_exists(spark, f"{self.root}/partials/{n}/_SUCCESS")),
+                                 key=lambda n: int(n.split("-", 1)[0]))
+        return self._known
+
+    def _add(self, spark: SparkSession, number: int, load_id: str, partials: DataFrame) -> None:
+        name = f"{number}-{load_id}"
+        partials.write.mode("overwrite").parquet(f"{self.root}/partials/{name}")
+        write_marker(spark, f"{self.root}/loads/{load_id}")
+        self.versions(spark).append(name)
+        self._written.add(name)
+        for old in self._known[:-self.keep_versions]:
+            if old in self._written:
+                fs, path = self._folder(spark, f"{self.root}/partials/{old}")
+                fs.delete(path, True)
+                self._known.remove(old)
 
     def initialize(self, spark: SparkSession, ledger: DataFrame) -> None:
-        """Totals and sold pairs of the ledger the stream starts from (version -1)."""
-        if path_exists(spark, f"{self._partials_path(-1)}/_SUCCESS"):
+        """Totals and sold pairs of the ledger that later loads are added to (version 0)."""
+        if self.versions(spark):
             return
-        sold_pairs(ledger).withColumn("batch", F.lit(-1)).write.mode("overwrite") \
-            .partitionBy("batch").parquet(f"{self.root}/sold_pairs")
-        initial_partials(ledger, self.as_of).write.mode("overwrite").parquet(self._partials_path(-1))
+        sold_pairs(ledger).withColumn("version", F.lit(0)).write.mode("overwrite") \
+            .partitionBy("version").parquet(f"{self.root}/sold_pairs")
+        self._add(spark, 0, "start", initial_partials(ledger, self.as_of))
 
     def _sold_pairs(self, spark: SparkSession) -> DataFrame:
-        """Sold (wallet, token) pairs by batch; the schema is given, since a new ledger has sold none."""
-        return spark.read.schema("wallet_address string, contract_address string, batch int").parquet(
+        """Sold (wallet, token) pairs by version; the schema is given, since a new ledger has sold none."""
+        return spark.read.schema("wallet_address string, contract_address string, version int").parquet(
             f"{self.root}/sold_pairs")
 
-    def update(self, spark: SparkSession, batch_id: int, appended: DataFrame) -> None:
-        """Fold the rows batch ``batch_id`` appended into a new version of the totals."""
-        previous = self._latest_before(spark, batch_id)
-        known = self._sold_pairs(spark).filter(F.col("batch") < batch_id) \
-            .select("wallet_address", "contract_address")
+    def update(self, spark: SparkSession, load_id: str, appended: DataFrame) -> None:
+        """Fold the rows that a load appended into a new version of the totals, unless it is in already."""
+        latest = self.versions(spark)[-1]
+        number, last_load = latest.split("-", 1)
+        if last_load == load_id or path_exists(spark, f"{self.root}/loads/{load_id}"):
+            return
+        version = int(number) + 1
+        known = self._sold_pairs(spark).filter(F.col("version") < version).select("wallet_address", "contract_address")
         first_sold = sold_pairs(appended).join(known, ["wallet_address", "contract_address"], "left_anti")
-        first_sold.withColumn("batch", F.lit(batch_id)).write.mode("overwrite") \
-            .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(f"{self.root}/sold_pairs")
-        first_sold = self._sold_pairs(spark).filter(F.col("batch") == batch_id)
-        before = spark.read.parquet(self._partials_path(previous))
-        merged = merge_partials(before, delta_partials(appended, first_sold, self.as_of))
-        merged.write.mode("overwrite").parquet(self._partials_path(batch_id))
+        first_sold.withColumn("version", F.lit(version)).write.mode("overwrite") \
+            .option("partitionOverwriteMode", "dynamic").partitionBy("version").parquet(f"{self.root}/sold_pairs")
+        first_sold = self._sold_pairs(spark).filter(F.col("version") == version)
+        before = spark.read.parquet(f"{self.root}/partials/{latest}")
+        self._add(spark, version, load_id, merge_partials(before, delta_partials(appended, first_sold, self.as_of)))
 
     def partials(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self._partials_path(self._latest_before(spark, 1 << 62)))
+        return spark.read.parquet(f"{self.root}/partials/{self.versions(spark)[-1]}")
 
     def wallet_summary(self, spark: SparkSession) -> DataFrame:
         p = self.partials(spark).filter(F.col("_sells") == 1)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from walletflow.operators.wallets import is_buy, is_sell, zero_sol
+from walletflow.operators.wallets import attach_latest_alias, is_buy, is_sell, zero_sol
 from walletflow.schemas import SUM_SOL
 
 KEY = ["wallet_address", "contract_address"]
@@ -60,3 +60,30 @@ def open_positions(tx: DataFrame) -> DataFrame:
     share = F.when(F.col("buys") == 0, _part_left()).when(
         F.col("sol_bought") > 0, F.col("sol_held") / F.col("sol_bought").cast("double"))
     return pairs.select(*KEY, "sol_bought", "sol_held", share.alias("held_share"))
+
+
+def realized_gain(tx: DataFrame) -> DataFrame:
+    """What each buying wallet earned: SOL received for sold tokens less what those had cost.
+
+    ``cost_sol`` is what was spent on the sold part of each position, ``received_sol`` what its sells
+    after the first BUY brought, ``held_sol`` what is still in it. ``tokens`` counts the tokens for which
+    `open_positions` knows what is left; the others are counted as ``unknown_tokens`` and add nothing else.
+    Tokens never bought have no known cost and stay out.
+    """
+    first = tx.where(is_buy()).groupBy(*KEY).agg(F.min("timestamp").alias("first_buy"))
+    # Sells are added up by moment, so few rows of a busy pair meet its first BUY.
+    sold = tx.where(is_sell()).groupBy(*KEY, "timestamp").agg(F.sum("amount_sol").alias("sol"))
+    received = sold.join(first, KEY).where("timestamp > first_buy").groupBy(*KEY).agg(F.sum("sol").cast("double").alias("received"))
+    bought = open_positions(tx).join(first, KEY).join(received, KEY, "left")
+    known = F.col("sol_held").isNotNull()
+    cost = F.col("sol_bought").cast("double") - F.col("sol_held")
+
+    def total(value: Column) -> Column:
+        return F.coalesce(F.sum(F.when(known, value)), F.lit(0.0))
+
+    wallets = bought.groupBy("wallet_address").agg(
+        F.count(F.when(known, 1)).alias("tokens"), F.count(F.when(~known, 1)).alias("unknown_tokens"), total(cost).alias("cost_sol"),
+        total(F.coalesce("received", F.lit(0.0))).alias("received_sol"), total(F.col("sol_held")).alias("held_sol"))
+    return attach_latest_alias(wallets, tx).select(
+        "wallet_address", "wallet_alias", "tokens", "unknown_tokens", "cost_sol", "received_sol", "held_sol",
+        (F.col("received_sol") - F.col("cost_sol")).alias("realized_gain"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from walletflow.functions.times import utc_date
 from walletflow.operators import messages as M
 from walletflow.operators.dedup import first_per_message, new_transactions
+from walletflow.operators.entries import peak_after_entry
 from walletflow.operators.parse import parse_alerts
 from walletflow.operators.quality import (assign_row_id, conform_types, enforce_constraints, normalize_market_cap,
                                           require_fields)
@@ -23,7 +24,7 @@ from walletflow.plans.ingest import (LoadResult, appended_rows, classify_load, f
 from walletflow.plans.reports import wallet_summary
 from walletflow.schemas import LEDGER_TABLE_COLUMNS, TYPED_ALERT_COLUMNS
 from walletflow.session import new_workspace
-from walletflow.sources.ledger import append_transactions, read_ledger, seed_ledger
+from walletflow.sources.ledger import append_transactions, materialize, read_ledger, seed_ledger
 from walletflow.sources.messages import scan_message_archive
 
 # Cursor at which the example interrupted history load stops its first run.
@@ -136,7 +137,10 @@ def run_ingest_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_reject_counts(spark: SparkSession, root: str) -> DataFrame:
-    return reject_counts(backfill_folder(spark, root).rejects)
+    """Counted while classifying: nothing is loaded."""
+    channel_id, _ = channel_of(spark, root)
+    outcome = classify_load(messages_of(spark, root), ledger_of(spark, root), channel_id, "backfill")
+    return reject_counts(outcome.where("reject_reason IS NOT NULL"))
 
 
 def reject_counts(rejects: DataFrame) -> DataFrame:
@@ -185,6 +189,16 @@ def daily_ingest_quality(messages: DataFrame, outcome: DataFrame, channel_id: in
                     F.coalesce("reasons", F.array().cast("array<string>")).alias("reasons")))
 
 
+def run_peak_after_entry(spark: SparkSession, root: str) -> DataFrame:
+    """How far tokens rose after each wallet's entry, over the valid alerts of the whole history."""
+    channel_id, _ = channel_of(spark, root)
+    alerts = first_valid_per_message(messages_of(spark, root), channel_id)
+    # Parsed once and stored, since the peaks of days and those within a day are found apart.
+    return peak_after_entry(materialize(
+        alerts.select("wallet_address", "contract_address", "action", "timestamp", "message_id", "market_cap"),
+        new_workspace(spark, "alerts")))
+
+
 def run_daily_ingest_quality(spark: SparkSession, root: str) -> DataFrame:
     channel_id, _ = channel_of(spark, root)
     messages = messages_of(spark, root)

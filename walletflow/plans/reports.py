@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from walletflow.operators import wallets as W
+from walletflow.operators.followers import wallet_followers
 from walletflow.operators.holds import approx_hold_time_quantiles, hold_time_stats, hold_times
-from walletflow.operators.positions import open_positions
+from walletflow.operators.positions import open_positions, realized_gain
 from walletflow.operators.tokens import token_activity, wallet_token_summary
 from walletflow.plans.catalog import ledger_of
 
@@ -196,3 +197,11 @@ def run_wallet_token_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def run_open_positions(spark: SparkSession, root: str) -> DataFrame:
     return open_positions(ledger_of(spark, root))
+
+
+def run_realized_gain(spark: SparkSession, root: str) -> DataFrame:
+    return realized_gain(ledger_of(spark, root))
+
+
+def run_wallet_followers(spark: SparkSession, root: str) -> DataFrame:
+    return wallet_followers(ledger_of(spark, root))

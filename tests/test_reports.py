@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
+from datetime import datetime, timedelta
 
 import duckdb
 import pytest
@@ -84,7 +86,7 @@ def test_busy_key_is_spread_and_every_pair_is_kept_once(spark):
     try:
         pairs = H.hold_times(ledger_df(spark, trades), block_rows=50)
         per_task = pairs.groupBy(F.spark_partition_id().alias("task")).count().collect()
-        stats = H.hold_time_stats(pairs).collect()
+        stats = H.hold_time_stats(ledger_df(spark, trades)).collect()
         seconds = Counter(r["hold_time_seconds"] for r in pairs.collect())
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
@@ -94,6 +96,27 @@ def test_busy_key_is_spread_and_every_pair_is_kept_once(spark):
     assert as_text(stats) == [("A", "X", "90000", "86101", "86699", "86400.0")]
 
 
+def test_hold_time_stats_of_a_key_with_very_many_pairs(spark):
+    """200,000 buys a second apart, then 200,000 sells 0.7 seconds later each: 40 billion pairs, all rounded up."""
+    count = 200_000
+    trades = spark.range(2 * count).selectExpr(
+        "'w' AS wallet_address", "'t' AS contract_address", f"IF(id < {count}, 'BUY', 'SELL') AS action",
+        f"timestamp_ntz'2024-01-01 00:00:00' + make_dt_interval(0, 0, 0, id + IF(id < {count}, 0, 0.7)) AS timestamp")
+    assert [tuple(r) for r in H.hold_time_stats(trades).collect()] == [("w", "t", count ** 2, 2, 2 * count, count + 1.0)]
+
+
+def test_hold_time_stats_equal_those_of_the_pairs(spark):
+    draw = random.Random(9)
+    start = datetime(2024, 1, 1)
+    trades = [(n, str(start + timedelta(days=draw.randrange(3), microseconds=draw.choice([0, 1, 499999, 500000, 500001, draw.randrange(10 ** 7)]))),
+               draw.choice("AB"), "x", draw.choice("XY"), draw.choice(["BUY", "SELL"]), 1, None) for n in range(300)]
+    seconds = {}
+    for r in H.hold_times(ledger_df(spark, trades)).collect():
+        seconds.setdefault((r.wallet_address, r.contract_address), []).append(r.hold_time_seconds)
+    found = {tuple(r)[:2]: tuple(r)[2:] for r in H.hold_time_stats(ledger_df(spark, trades)).collect()}
+    assert found == {key: (len(s), min(s), max(s), sum(s) / len(s)) for key, s in seconds.items()}
+
+
 def test_hold_times_ignore_summer_time(spark):
     trades = ledger_df(spark, [(1, "2024-03-31 00:30:00", "A", "ann", "X", "BUY", 1, None),
                                (2, "2024-03-31 02:30:00", "A", "ann", "X", "SELL", 1, None)])
@@ -105,7 +128,7 @@ def test_hold_times_ignore_summer_time(spark):
         spark.conf.set("spark.sql.session.timeZone", zone)
 
 
-def test_latest_alias_ties(spark):
+def test_latest_alias_of_simultaneous_trades(spark):
     """At the same time the greater message wins; a row without one loses, however great its alias."""
     moment = "2024-01-01 00:00:00"
     rows = [(5, moment, "A", "low", "X", "BUY", 1, None), (9, moment, "A", "high", "X", "BUY", 1, None),

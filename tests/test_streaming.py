@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import glob
 import time
-from datetime import datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from walletflow.plans.catalog import channel_of, ledger_of, messages_of
 from walletflow.plans.ingest import appended_rows, classify_load, ingest_backfill
 from walletflow.schemas import MESSAGE_SCHEMA
 from walletflow.session import path_exists
-from walletflow.sources.ledger import ledger_near, read_ledger, seed_ledger
+from walletflow.sources.ledger import ledger_near, read_ledger, seed_ledger, write_ledger_rows
 from walletflow.streaming import live_jobs as L
 from walletflow.streaming.live import LiveIngestSink, run_until_drained, start_live_ingest
 
@@ -229,6 +229,38 @@ def test_ledger_lookup_skips_what_lies_between(spark, workdir):
     assert ledger_near(spark, f"{workdir}/ledger", asked.limit(0)).count() == 0
 
 
+def test_report_series_moves_with_the_clock(spark, sf001, workdir):
+    from walletflow.plans import reports as R
+    from walletflow.streaming.report_series import ReportSeries
+    channel_id, self_id = channel_of(spark, sf001)
+    landing, ledger = f"{workdir}/landing", f"{workdir}/ledger"
+    land_in_chunks(deliveries(spark, sf001), landing, 4)
+    start = ledger_of(spark, sf001).where("timestamp < timestamp_ntz'2024-12-05 00:00:00'")
+    write_ledger_rows(start, ledger)
+    series = ReportSeries(f"{workdir}/series", date(2024, 12, 2), date(2025, 1, 31))
+    series.update(spark, "start", start)
+    published = [series.reports(spark).agg(F.max("report_at")).first()[0]]
+
+    def refresh(session, load_id, rows):
+        series.update(session, load_id, rows)
+        published.append(series.reports(session).agg(F.max("report_at")).first()[0])
+
+    run_until_drained(start_live_ingest(spark, landing, ledger, f"{workdir}/rejects", f"{workdir}/checkpoint", f"{workdir}/staging",
+                                        channel_id, self_id, trigger={"availableNow": True}, max_files_per_trigger=1, refresh=refresh))
+    assert published[0] == datetime(2024, 12, 4) and published == sorted(published) and len(set(published)) > 2
+    series.finish(spark)
+    found = {}
+    for r in series.reports(spark).collect():
+        assert found.setdefault(r.report_at, {}).setdefault(r.wallet_address, tuple(r)[2:]) == tuple(r)[2:]
+    assert sorted(found) == [datetime(2024, 12, 2) + timedelta(days=n) for n in range(61)]
+    rows = read_ledger(spark, ledger)
+    for day in (datetime(2024, 12, 2), datetime(2024, 12, 17), datetime(2025, 1, 31)):
+        before = rows.where(F.col("timestamp") < F.lit(day).cast("timestamp_ntz")).drop("trade_date")
+        pnl = {r.wallet_address: tuple(r)[2:] for r in R.wallet_pnl(before, str(day)).collect()}
+        roi = {r.wallet_address: tuple(r)[2:] for r in R.wallet_roi(before, str(day)).collect()}
+        assert found[day] == {w: pnl[w] + roi[w] for w in pnl}
+
+
 def test_concurrent_loads_store_each_message_once(spark, sf001):
     both = L.run_concurrent_ingest(spark, sf001)
     assert both.select("message_id").distinct().count() == both.count()

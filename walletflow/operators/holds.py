@@ -3,14 +3,16 @@
 The output is by definition one row per pair, so a wallet that trades one token very often
 gives buys x sells rows. Such a key is cut into a grid: its buys and its sells fall into blocks,
 and each cell of the grid joins one block of buys with one block of sells, in a task of its own.
+
+Statistics of the pairs need none of them: they follow from running counts over the sorted trades.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from walletflow.functions.times import elapsed_seconds
+from walletflow.functions.times import elapsed_seconds, epoch_micros
 
 KEY = ["wallet_address", "contract_address"]
 BLOCK_ROWS = 4096
@@ -55,13 +57,64 @@ FROM wallet_transactions b JOIN wallet_transactions s
  AND b.action = 'BUY' AND s.action = 'SELL' AND s.timestamp > b.timestamp"""
 
 
-def hold_time_stats(pairs: DataFrame) -> DataFrame:
-    """Pair count, min, max and mean hold time per (wallet, token)."""
-    return (pairs.groupBy("wallet_address", "contract_address")
-            .agg(F.count(F.lit(1)).alias("pairs"),
-                 F.min("hold_time_seconds").alias("min_hold_seconds"),
-                 F.max("hold_time_seconds").alias("max_hold_seconds"),
-                 F.avg("hold_time_seconds").cast("double").alias("avg_hold_seconds")))
+FRACTION_BITS = 20  # a fraction of a second has less than 2^20 microseconds
+
+
+def hold_time_stats(tx: DataFrame) -> DataFrame:
+    """Pair count, min, max and mean of `hold_times` per (wallet, token), without building a pair.
+
+    A sell pairs with all buys before it, so running counts and sums of buys give the number of pairs and
+    their total time. Each pair's time is rounded to seconds. With half a second added to the sell, that is the
+    difference of both whole seconds, less one if the sell's fraction is smaller than the buy's. Such
+    pairs are counted bit by bit: two fractions differ first at some bit, and among trades that agree in the
+    bits above it, those with a buy of 1 before a sell of 0 count.
+
+    Trades are counted per day, then days are put together, so a busy key is shared by several tasks.
+    """
+    is_buy, at = F.col("action") == "BUY", epoch_micros(F.col("timestamp")).cast("long")
+    trades = tx.where("action IN ('BUY', 'SELL')").select(
+        *KEY, is_buy.cast("long").alias("buys"), (~is_buy).cast("long").alias("sells"), at.alias("at"),
+        F.to_date("timestamp").alias("day"), F.when(is_buy, at).otherwise(at + 500_000).alias("moment"))
+    # Level FRACTION_BITS holds all trades; below it, level b those whose bit b can make a difference.
+    levels = F.expr(f"""concat(array(struct({FRACTION_BITS} AS level, 0L AS above)), transform(
+        filter(sequence(0, {FRACTION_BITS - 1}), b -> shiftright(moment % 1000000, b) % 2 = buys),
+        b -> struct(b AS level, shiftright(moment % 1000000, b + 1) AS above)))""")
+    group = [*KEY, "level", "above"]
+    second = F.expr("moment div 1000000")
+    rows = trades.select(*KEY, "day", "at", "buys", "sells", second.alias("second"), F.explode(levels).alias("l")).select(
+        *KEY, "l.level", "l.above", "day", "at", "buys", "sells", "second")
+    # Sells come first among equal times, so only earlier buys are before them.
+    earlier = Window.partitionBy(*group, "day").orderBy("at", "buys").rowsBetween(Window.unboundedPreceding, -1)
+    within = rows.select("*", F.coalesce(F.sum("buys").over(earlier), F.lit(0)).alias("n"),
+                         F.coalesce(F.sum(F.col("buys") * F.col("second")).over(earlier), F.lit(0)).alias("total"),
+                         F.max(F.when(F.col("buys") == 1, F.col("at"))).over(earlier).alias("last_buy"))
+    days = within.groupBy(*group, "day").agg(
+        F.sum(F.col("sells") * F.col("n")).alias("pairs"),
+        F.sum((F.col("sells") * (F.col("second") * F.col("n") - F.col("total"))).cast("decimal(38,0)")).alias("seconds"),
+        F.sum("buys").alias("buys"), F.sum("sells").alias("sells"),
+        *[F.sum(F.when(F.col(side) == 1, F.col("second")).cast("decimal(28,0)")).alias(f"{side}_second") for side in ("buys", "sells")],
+        F.min(F.when(F.col("sells") == 1, F.col("at") - F.col("last_buy"))).alias("shortest"),
+        *[find(F.when(F.col(side) == 1, F.col("at"))).alias(f"{name}_{side}")
+          for side in ("buys", "sells") for name, find in (("first", F.min), ("last", F.max))])
+    before = Window.partitionBy(*group).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    zero = F.lit(0).cast("decimal(38,0)")
+    joined = days.select("*", F.coalesce(F.sum("buys").over(before), F.lit(0)).alias("n"),
+                         F.coalesce(F.sum("buys_second").over(before), zero).alias("total"), F.max("last_buys").over(before).alias("last_buy"))
+    everything = F.col("level") == FRACTION_BITS
+    pairs = F.col("pairs") + F.col("sells") * F.col("n")
+    seconds = F.col("seconds") + F.coalesce("sells_second", zero) * F.col("n") - F.col("sells") * F.col("total")
+
+    def rounded(micros: Column) -> Column:
+        return F.floor((micros + 500_000) / 1_000_000).cast("long")
+
+    return (joined.groupBy(*KEY).agg(
+        F.sum(F.when(everything, pairs)).alias("pairs"),
+        F.sum(F.when(everything, seconds).otherwise(-pairs)).alias("seconds"),
+        F.min(F.when(everything, F.least("shortest", F.col("first_sells") - F.col("last_buy")))).alias("shortest"),
+        (F.max(F.when(everything, F.col("last_sells"))) - F.min(F.when(everything, F.col("first_buys")))).alias("longest"))
+        .where("pairs > 0").select(*KEY, "pairs", rounded(F.col("shortest")).alias("min_hold_seconds"),
+                                   rounded(F.col("longest")).alias("max_hold_seconds"),
+                                   (F.col("seconds").cast("double") / F.col("pairs")).alias("avg_hold_seconds")))
 
 
 HOLD_TIME_STATS_SQL = f"""WITH pairs AS ({HOLD_TIMES_SQL})

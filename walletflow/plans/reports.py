@@ -180,7 +180,7 @@ def run_hold_times(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_hold_time_stats(spark: SparkSession, root: str) -> DataFrame:
-    return hold_time_stats(hold_times(ledger_of(spark, root)))
+    return hold_time_stats(ledger_of(spark, root))
 
 
 def run_approx_hold_time_quantiles(spark: SparkSession, root: str) -> DataFrame:

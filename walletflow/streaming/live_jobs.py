@@ -11,6 +11,7 @@ from __future__ import annotations
 import threading
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from walletflow.sources.ledger import read_ledger, seed_ledger
 from walletflow.sources.messages import stream_messages
 from walletflow.streaming.live import run_until_drained, start_live_ingest
 from walletflow.streaming.live_reports import LiveReportState
+from walletflow.streaming.report_series import ReportSeries
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -128,6 +130,18 @@ def run_live_wallet_roi(spark: SparkSession, root: str, as_of: str = REPORT_AS_O
     return _live_report(spark, root, "wallet_roi", as_of)
 
 
+def run_live_report_series(spark: SparkSession, root: str, first: date = date(2024, 12, 2),
+                           last: date = date(2024, 12, 31)) -> DataFrame:
+    """Trailing reports for each midnight, published and corrected while the folder's deliveries are stored."""
+    channel_id, self_id = channel_of(spark, root)
+    run = prepare_live_run(spark, root, "report-series")
+    series = ReportSeries(f"{run.workspace}/series", first, last)
+    series.update(spark, "start", read_ledger(spark, run.ledger_path))
+    drain_live(spark, run, open_folder(spark, root).live_messages, channel_id, self_id, refresh=series.update)
+    series.finish(spark)
+    return series.reports(spark)
+
+
 def run_merge_backfill_and_live(spark: SparkSession, root: str) -> DataFrame:
     """History load, then live ingest against the ledger the load left, into one ledger."""
     channel_id, self_id = channel_of(spark, root)

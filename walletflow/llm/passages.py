@@ -2,9 +2,11 @@
 
 Of all positions in the texts only content-selected ones are kept: in every run of
 ``WINDOW`` positions the one whose next words have the smallest hash. Equal passages thus
-select equal positions. The kept suffixes are sorted by their first ``SEED_WORDS`` words and then by
-document, and each is compared with its neighbour. Matches at successive positions form one
-match, which is finally extended word by word to the left and to the right.
+select equal positions. The kept suffixes are sorted by their first ``SEED_WORDS`` words, then by all words
+around them in which a passage through that position could lie. Neighbours that agree in both repeat
+each other. Where equal seeds stand in different surroundings, every passage of ``MIN_WORDS`` words through the position is
+sorted and compared by itself. Overlapping matches form one match, which is finally extended word
+by word to the left and to the right.
 """
 
 from __future__ import annotations
@@ -44,64 +46,86 @@ def _run_hashes(words: np.ndarray, width: int) -> np.ndarray:
 
 
 def selected_positions(words: list[bytes]) -> np.ndarray:
-    """Kept positions of a text, and hashes of the ``SEED_WORDS`` and the ``MIN_WORDS`` words from each.
+    """Kept positions of a text, with hashes of the ``SEED_WORDS`` words from each and of its surroundings.
 
-    One column per position. Where fewer than ``MIN_WORDS`` words are left, the last hash is 0.
+    One column per position. The surroundings are the words of all passages through the seed: up to ``WINDOW - 1``
+    before the position and ``MIN_WORDS`` from it on. The last row is how many of the latter the text has.
     """
     if len(words) < MIN_WORDS:
-        return np.zeros((3, 0), np.int64)
+        return np.zeros((4, 0), np.int64)
     hashes = np.fromiter(map(xxh64_intdigest, words), dtype=np.uint64, count=len(words))
     seeds = _run_hashes(hashes, SEED_WORDS)
     order = _run_hashes(hashes, ORDER_WORDS)[:len(seeds)] * np.uint64(0xBF58476D1CE4E5B9)
     windows = np.lib.stride_tricks.sliding_window_view(order, WINDOW)
     kept = np.unique(np.arange(len(windows)) + windows.argmin(axis=1))
-    longer = np.zeros(len(words), np.uint64)
-    longer[:len(words) - MIN_WORDS + 1] = _run_hashes(hashes, MIN_WORDS)
-    return np.stack([kept, seeds[kept].view(np.int64), longer[kept].view(np.int64)])
+    around = _run_hashes(np.pad(hashes, (WINDOW - 1, MIN_WORDS)), WINDOW - 1 + MIN_WORDS)
+    return np.stack([kept, seeds[kept].view(np.int64), around[kept].view(np.int64), np.minimum(MIN_WORDS, len(words) - kept)])
 
 
 def _suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         found = [selected_positions((text or "").encode().split()) for text in batch["text"]]
-        pos, seed, longer = np.concatenate(found, axis=1)
-        yield pd.DataFrame({"seed": seed, "doc_id": np.repeat(batch["doc_id"].to_numpy(np.int64), [f.shape[1] for f in found]),
-                            "pos": pos, "longer": longer})
+        pos, seed, around, right = np.concatenate(found, axis=1)
+        yield pd.DataFrame({"seed": seed, "around": around, "pos": pos, "right": right,
+                            "doc_id": np.repeat(batch["doc_id"].to_numpy(np.int64), [f.shape[1] for f in found])})
 
 
-def neighbours(suffixes: DataFrame) -> DataFrame:
-    """``doc_id, pos, other_doc, other_pos``: each suffix with its predecessors of equal seed.
+def _windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Hashes of all runs of ``MIN_WORDS`` words through the seeds at the asked positions."""
+    for batch in batches:
+        for doc_id, text, asked in zip(batch["doc_id"], batch["text"], batch["asked"]):
+            hashes = np.fromiter(map(xxh64_intdigest, text.encode().split()), dtype=np.uint64)
+            starts = np.unique(np.asarray(asked, dtype=np.int64)[:, None] - np.arange(WINDOW))
+            starts = starts[(starts >= 0) & (starts <= len(hashes) - MIN_WORDS)]
+            yield pd.DataFrame({"run": _run_hashes(hashes, MIN_WORDS)[starts].view(np.int64), "doc_id": doc_id, "pos": starts})
+
+
+def _sorted_ranges(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """``rows`` in order of ``keys``, document and position, each with the one before it as ``other``.
 
-    There are up to two: the one next to it in document order, and the one next to it among
-    those that agree in ``MIN_WORDS`` words. The order is cut into ranges of even size, through
-    groups of equal suffixes too. A range's first row gets the last one of the range before.
+    The order is cut into ranges of even size, through groups of equal keys too. A range's first row gets the last one of the
+    range before; ``next_key`` is the first key of the range behind. Repeated rows stay once.
     """
-    order = ["seed", "doc_id", "pos"]
-    ranges = materialize(suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
-                         .withColumn("part", F.spark_partition_id()), "suffixes")
-    this = F.struct(*order)
-    last = ranges.groupBy("part").agg(F.max(this).alias("last"))
+    order = [*keys, "doc_id", "pos"]
+    ranges = materialize(rows.repartitionByRange(*order).sortWithinPartitions(*order)
+                         .withColumn("part", F.spark_partition_id()), name)
+    this, along = F.struct(*order), Window.partitionBy("part").orderBy(*order)
     # One row per range.
-    edges = last.select("part", F.lag("last").over(Window.orderBy("part")).alias("edge"))
-    along = Window.partitionBy("part").orderBy(*order)
-    alike = Window.partitionBy("part").orderBy("seed", "longer", "doc_id", "pos")
-    before = F.lag(this).over(along)
-    once = ranges.withColumn("before", before).where(F.col("before").isNull() | (F.col("before") != this))
-    found = once.withColumn("before", before).withColumn(
-        "longest", F.when((F.lag("longer").over(alike) == F.col("longer")) & (F.col("longer") != 0),
-                          F.lag(this).over(alike))).join(F.broadcast(edges), "part")
-    return found.select(*order, F.explode(F.array(F.coalesce("before", "edge"), "longest")).alias("other")).where(
-        "other.seed = seed AND (other.doc_id <> doc_id OR other.pos <> pos)").select(
-        "doc_id", "pos", F.col("other.doc_id").alias("other_doc"), F.col("other.pos").alias("other_pos"))
-
-
-def _matches(found: DataFrame) -> DataFrame:
-    """Successive neighbours at the same distance as one match: words ``first`` to ``after``."""
-    same = Window.partitionBy("doc_id", "other_doc", "shift").orderBy("pos")
-    gap = F.coalesce((F.col("pos") - F.lag("pos").over(same) > SEED_WORDS).cast("int"), F.lit(0))
-    return (found.withColumn("shift", F.col("pos") - F.col("other_pos")).withColumn("gap", gap)
-            .withColumn("run", F.sum("gap").over(same))
+    borders = ranges.groupBy("part").agg(F.min(this).alias("low"), F.max(this).alias("high")).select(
+        "part", F.lag("high").over(Window.orderBy("part")).alias("edge"),
+        F.lead(F.col("low")[keys[0]]).over(Window.orderBy("part")).alias("next_key"))
+    found = ranges.withColumn("before", F.lag(this).over(along)).where("before IS NULL OR before <> struct({})".format(", ".join(order)))
+    return found.join(F.broadcast(borders), "part").withColumn("other", F.coalesce("before", "edge")).drop("before").where(
+        F.col("other").isNull() | (F.col("other") != this))
+
+
+def _links(suffixes: DataFrame, texts: DataFrame) -> DataFrame:
+    """``doc_id, other_doc, shift, first, after``: words of a document that are equal in the one before it in some order."""
+    ranges = _sorted_ranges(suffixes, ["seed", "around"], "suffixes")
+    alike = F.coalesce(F.expr("other.seed = seed AND other.around = around"), F.lit(False))
+    group = Window.partitionBy("part", "seed")
+    mixed = (F.min("around").over(group) != F.max("around").over(group)) | F.coalesce(
+        F.col("edge.seed") == F.col("seed"), F.lit(False)) | F.coalesce(F.col("next_key") == F.col("seed"), F.lit(False))
+    marked = materialize(ranges.withColumn("alike", alike).withColumn("mixed", mixed).where("alike OR mixed").select(
+        "doc_id", "pos", "right", "alike", F.col("other.doc_id").alias("other_doc"), F.col("other.pos").alias("other_pos")), "repeats")
+    same = marked.where("alike").select("doc_id", "other_doc", (F.col("pos") - F.col("other_pos")).alias("shift"), F.greatest(
+        F.col("pos") - (WINDOW - 1), F.lit(0)).alias("first"), (F.col("pos") + F.col("right")).alias("after"))
+    # Of equal surroundings only the first one is compared with others.
+    asked = marked.where("NOT alike").groupBy("doc_id").agg(F.collect_list("pos").alias("asked"))
+    runs = texts.where("text IS NOT NULL").join(asked, "doc_id").mapInPandas(_windows, "run long, doc_id long, pos long")
+    partly = _sorted_ranges(runs, ["run"], "runs").where("other.run = run").select(
+        "doc_id", F.col("other.doc_id").alias("other_doc"), (F.col("pos") - F.col("other.pos")).alias("shift"),
+        F.col("pos").alias("first"), (F.col("pos") + MIN_WORDS).alias("after"))
+    return same.unionByName(partly)
+
+
+def _matches(links: DataFrame) -> DataFrame:
+    """Links at the same distance that touch or overlap as one match: words ``first`` to ``after``."""
+    same = Window.partitionBy("doc_id", "other_doc", "shift").orderBy("first")
+    gap = F.col("first") > F.max("after").over(same.rowsBetween(Window.unboundedPreceding, -1))
+    return (links.withColumn("gap", F.coalesce(gap.cast("int"), F.lit(0))).withColumn("run", F.sum("gap").over(same))
             .groupBy("doc_id", "other_doc", "shift", "run")
-            .agg(F.min("pos").alias("first"), (F.max("pos") + SEED_WORDS).alias("after")).drop("run"))
+            .agg(F.min("first").alias("first"), F.max("after").alias("after")).drop("run"))
 
 
 def _margins(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -128,15 +152,15 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
     Returns ``doc_id, first_word, n_words, other_doc_id, other_first_word`` (positions from 0), one row
     per match with a neighbour. The first occurrence of a passage is
-    only named as the other one. Passages of ``MIN_WORDS + WINDOW`` words are always found; shorter ones too,
-    unless a third text that shares less stands between the two in sorted order.
+    only named as the other one. All words of such passages are found. A match is followed for
+    ``MARGIN_WORDS`` words beyond its surroundings; where it goes on, the words there belong to further matches.
 
     NULL and short texts hold no passages. Repeated rows of a document count once. Rows
     without ``doc_id`` take no part, and other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
-    suffixes = texts.mapInPandas(_suffixes, "seed long, doc_id long, pos long, longer long")
-    matches = materialize(_matches(neighbours(suffixes)).withColumn("match", F.monotonically_increasing_id()), "matches")
+    suffixes = texts.mapInPandas(_suffixes, "seed long, around long, pos long, right long, doc_id long")
+    matches = materialize(_matches(_links(suffixes, texts)).withColumn("match", F.monotonically_increasing_id()), "matches")
     ends = matches.select("doc_id", "match", F.lit(True).alias("own"), "first", "after").union(
         matches.select("other_doc", "match", F.lit(False), F.expr("first - shift"), F.expr("after - shift")))
     asked = ends.groupBy("doc_id").agg(F.collect_list(F.struct("match", "own", "first", "after")).alias("ends"))

@@ -23,7 +23,7 @@ from pyspark.sql.functions import pandas_udf
 from walletflow.llm.corpus import read_table
 from walletflow.llm.tokens import SPLIT_PATTERN, Chunks, TextEncoder, read_ranks, tokenizer_file
 
-LEAF_CHARS = 16
+LEAF_CHARS = 4
 CACHED_MATCHES = 100_000
 NO_RANK = 1 << 32
 DECODED_AT_ONCE = 1 << 16
@@ -43,8 +43,13 @@ class BytePairs:
         """Ids of the bytes around a seam, which may start or end inside a character.
 
         The neighbours of lowest rank merge first, from the left, everywhere they occur. What they
-        merge into has a higher rank, so no other pair can come before the rest of them.
+        merge into has a higher rank, so no other pair can come before the rest of them. The library merges
+        whole characters only.
         """
+        try:
+            return self.leaf(data.decode())
+        except UnicodeDecodeError:
+            pass
         rank_of, parts = self.ranks.get, [data[i:i + 1] for i in range(len(data))]
         while len(parts) > 1:
             joined = [rank_of(a + b, NO_RANK) for a, b in zip(parts, parts[1:])]

@@ -2,28 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from walletflow.llm.corpus import checkpointed
 
 
-def _smallest_neighbour(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("u").agg(F.min("v").alias("m"))
+SALTS = 64
+
+
+def _with_smallest_neighbour(edges: DataFrame) -> DataFrame:
+    """``edges(u, v)`` with ``m``, the smallest neighbour of ``u``.
+
+    Edges are dealt by node and a salt. Each part finds its own minimum, and only these few meet per
+    node, so the edges of a node with very many are never in one task.
+    """
+    salted = edges.withColumn("salt", F.pmod(F.xxhash64("v"), F.lit(SALTS)))
+    parts = salted.groupBy("u", "salt").agg(F.min("v").alias("m"))
+    return salted.join(parts.withColumn("m", F.min("m").over(Window.partitionBy("u"))), ["u", "salt"]).select("u", "v", "m")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the smallest node around it."""
     both = edges.select("u", "v").union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    centre = _smallest_neighbour(both).select("u", F.least("u", "m").alias("m"))
-    return both.where("v > u").join(centre, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return _with_smallest_neighbour(both).where("v > u").select(F.col("v").alias("u"), F.least("u", "m").alias("v"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link a node and its smaller neighbours to the smallest of them."""
-    centre = _smallest_neighbour(edges)
-    moved = edges.join(centre, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-    return moved.union(centre.select("u", F.col("m").alias("v")))
+    around = _with_smallest_neighbour(edges)
+    return around.select(F.when(F.col("v") == F.col("m"), F.col("u")).otherwise(F.col("v")).alias("u"), F.col("m").alias("v"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -31,8 +39,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Each pass halves the distance to the smallest node, so chains of any length
     settle in a number of passes that grows with the logarithm of their length.
-    Minima are combined before the shuffle and joins carry one small row per
-    edge, so a node with very many neighbours costs no task more than others.
+    A node with very many neighbours is shared by many tasks.
     Loops and repeated or reversed edges are harmless; NULL ends are ignored.
     """
     current = checkpointed(

@@ -1,7 +1,7 @@
 """Which licence applies to each file of a source tree.
 
-Lines of files, and licence files as a whole, are compared with licence statements by the
-cosine of their TF-IDF vectors. A file without a statement of its own inherits the licence of
+Lines and paragraphs of files, such as the comment at their top, and licence files as a whole are
+compared with templates by the cosine of their TF-IDF vectors. A file without a statement of its own inherits the licence of
 the nearest directory above it that holds a licence file.
 """
 
@@ -16,16 +16,36 @@ from pyspark.sql import functions as F
 
 from walletflow.llm.corpus import materialize
 
-# Usual short statements of common licences, by SPDX name.
+# Usual statements, title paragraphs, and the telling paragraphs of standard headers and full texts, by SPDX name.
 STATEMENTS = (
     ("MIT", "Released under the MIT License."),
+    ("MIT", "The MIT License (MIT)"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-            "associated documentation files, to deal in the Software without restriction."),
+            "associated documentation files (the \"Software\"), to deal in the Software without restriction, including "
+            "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
+            "copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the "
+            "following conditions:"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
+                   "compliance with the License. You may obtain a copy of the License at"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted."),
+    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
+                "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
+                "option) any later version."),
+    ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+                "Public License as published by the Free Software Foundation; either version 2 of the License, or (at your "
+                "option) any later version."),
+    ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"),
+    ("LGPL-3.0", "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("LGPL-2.1", "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999"),
+    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+                     "that the following conditions are met:"),
     ("BSD-3-Clause", "Released under the BSD 3-Clause License."),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
+                "not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
@@ -33,6 +53,8 @@ STATEMENTS = (
 )
 LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying)[^/]*$"
 THRESHOLD = 0.7
+# A line without letters or digits ends a paragraph, also inside a comment.
+_PARAGRAPH = r"\n[^\p{L}\p{N}\n]*(?=\n)"
 _WORDS = "array_remove(split(lower({}), '[^\\\\p{{L}}\\\\p{{N}}]+'), '')"
 
 
@@ -70,35 +92,34 @@ def file_licenses(files: DataFrame, statements=STATEMENTS, path: str = "path", t
     ties by path. NULL or empty texts state nothing but inherit; a NULL path inherits nothing.
     Rows that repeat a path get equal results.
 
-    Document frequencies are counted over all files, for the statements' words; every other word counts as
-    rare. Units are compared only if they hold one of the words without which the threshold
+    Document frequencies of all words are counted over all files. Units are compared only if they hold one of the words without which the threshold
     cannot be reached, so none is missed.
     """
     spark = files.sparkSession
     rows = files.select(F.col(path).alias("path"), F.coalesce(text, F.lit("")).alias("text"))
     templates = _templates(spark, statements)
-    vocabulary = sorted(r.word for r in templates.select("word").distinct().collect())
-    held = F.array_intersect(F.expr(_WORDS.format("text")), F.array(*map(F.lit, vocabulary)))
-    seen = rows.select(F.explode(F.concat(held, F.array(F.lit("")))).alias("word")).groupBy("word").count()
-    frequency = {r.word: r["count"] for r in seen.collect()}  # at most one row per word of the statements
-    rarest = math.log(1 + frequency.pop("", 0)) + 1
-    idf = spark.createDataFrame([(w, rarest - math.log(1 + frequency.get(w, 0))) for w in vocabulary],
-                                "word string, idf double")
-    weighted = templates.join(F.broadcast(idf), "word").select(
-        "template", "license", "word", (F.col("tf") * F.col("idf")).alias("weight"))
-    signature = _signature(weighted.collect())
+    frequency = materialize(rows.select(F.explode(F.array_distinct(F.expr(_WORDS.format("text")))).alias("word")).groupBy("word").agg(
+        F.count(F.lit(1)).alias("files")), "word-frequencies")
+    rarest = math.log(1 + rows.count()) + 1
+
+    def weighed(terms: DataFrame) -> DataFrame:
+        return terms.join(frequency, "word", "left").withColumn(
+            "weight", F.col("tf") * (rarest - F.log1p(F.coalesce("files", F.lit(0))))).drop("tf", "files")
+
+    weighted = materialize(weighed(templates), "templates")
+    signature = _signature(weighted.collect())  # the statements' words only
     length = Window.partitionBy("template")
     unit_vectors = weighted.withColumn("weight", F.col("weight") / F.sqrt(F.sum(F.col("weight") ** 2).over(length)))
 
     is_license = F.coalesce(F.col("path").rlike(LICENSE_FILE), F.lit(False))
     near = rows.where(reduce(or_, (F.lower("text").contains(word) for word in signature), F.lit(False)))
-    units = near.select("path", F.posexplode(F.concat(
-        F.split("text", "\n"), F.when(is_license, F.array("text")).otherwise(F.array()))).alias("unit", "line")).select(
+    units = near.select("path", F.posexplode(F.array_distinct(F.concat(
+        F.split("text", "\n"), F.split("text", _PARAGRAPH), F.when(is_license, F.array("text")).otherwise(F.array()))))
+        .alias("unit", "line")).select(
         "path", "unit", F.expr(_WORDS.format("line")).alias("words")).where(
         F.arrays_overlap("words", F.array(*map(F.lit, signature))))
-    terms = units.select("path", "unit", F.explode("words").alias("word")).groupBy("path", "unit", "word").agg(
-        F.count("word").alias("tf")).join(F.broadcast(idf), "word", "left").select(
-        "path", "unit", "word", (F.col("tf") * F.coalesce("idf", F.lit(rarest))).alias("weight"))
+    terms = materialize(weighed(units.select("path", "unit", F.explode("words").alias("word")).groupBy("path", "unit", "word").agg(
+        F.count("word").alias("tf"))), "terms")
     norms = terms.groupBy("path", "unit").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
     products = terms.join(F.broadcast(unit_vectors.withColumnRenamed("weight", "other")), "word").groupBy(
         "path", "unit", "template", "license").agg(F.sum(F.col("weight") * F.col("other")).alias("product"))

@@ -300,3 +300,66 @@ def test_licenses_are_stated_or_inherited(spark):
                      "p/a/y.py": ("MIT", "own"), "q/z.py": (None, None), None: (None, None),
                      "p/a/b/COPYING": ("GPL-3.0", "own"), "p/a/b/c/d.py": ("GPL-3.0", "inherited")}
     assert licenses.file_licenses(files.where("false")).count() == 0
+
+
+GPL_HEADER = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.
+#
+# This program is distributed in the hope that it will be useful,
+# but WITHOUT ANY WARRANTY."""
+APACHE_HEADER = """/*
+ * Licensed under the Apache License, Version 2.0 (the "License");
+ * you may not use this file except in compliance with the License.
+ * You may obtain a copy of the License at
+ *
+ *     http://www.apache.org/licenses/LICENSE-2.0
+ */"""
+MIT_FILE = """Copyright (c) 2020 Someone
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software."""
+BSD_FILE = """Copyright (c) 2020, Someone
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice."""
+GPL_FILE = """                    GNU GENERAL PUBLIC LICENSE
+                       Version 3, 29 June 2007
+
+ Copyright (C) 2007 Free Software Foundation, Inc.
+
+  The GNU General Public License is a free, copyleft license for
+software and other kinds of works."""
+
+
+def test_top_k_ranks_very_large_components(spark):
+    rows = [(0, [1e6, 1.0]), (1, [1e6, -3.0]), (2, [-2e6, 5.0]), (3, [0.5, 2.0]), (50, [2.0, 1.0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in topk.top_k(vectors, vectors.where("vec_id % 50 = 0"), k=4).collect()}
+    whole = {i: [int(np.floor(256 * x)) for x in v] for i, v in rows}
+    for query in (0, 50):
+        best = sorted((-sum(a * b for a, b in zip(whole[query], v)), i) for i, v in whole.items() if i != query)
+        assert [found[query, place + 1] for place in range(4)] == [(i, -score) for score, i in best]
+
+
+def test_standard_headers_and_licence_files(spark):
+    code = "\n\nimport os\nprint(os.name)"
+    rows = [("g/LICENSE", GPL_FILE), ("m/LICENSE", MIT_FILE), ("b/COPYING.txt", BSD_FILE), ("m/gpl.py", GPL_HEADER + code),
+            ("m/deep/er/apache.c", APACHE_HEADER + code), ("none/x.py", code)]
+    rows += [(f"{folder}/src/{i}.py", f"{prose(i, 40)} license software copy") for folder in "gmb" for i in range(20)]
+    found = {r.path: (r.license, r.origin) for r in licenses.file_licenses(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert [found[path] for path, _ in rows[:6]] == [("GPL-3.0", "own"), ("MIT", "own"), ("BSD-3-Clause", "own"), ("GPL-3.0", "own"),
+                                                     ("Apache-2.0", "own"), (None, None)]
+    inherited = {"g": "GPL-3.0", "m": "MIT", "b": "BSD-3-Clause"}
+    assert all(found[path] == (inherited[path[0]], "inherited") for path, _ in rows[6:])

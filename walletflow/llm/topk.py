@@ -21,7 +21,7 @@ from walletflow.llm.corpus import materialize, read_table
 BLOCK_ROWS = 8192
 BLOCK_QUERIES = 1024
 QUERIES_AT_ONCE = 64
-LARGEST = 1 << 26
+LARGEST = 1 << 61
 
 _INDEX = "dim int, bits int, ids binary, lows binary, slices binary"
 _QUERIES = "dim int, query_ids binary, weights binary"
@@ -126,7 +126,7 @@ def _scores(row, k: int) -> Iterator[pd.DataFrame]:
             best, rest = (np.flatnonzero(np.unpackbits(m[q].view(np.uint8), bitorder="little")) for m in (sure, tied))
             places = np.concatenate([best, rest[:k - len(best)]])
             value = sum((((total[b, q, places // 64] >> (places % 64).astype(np.uint64)) & np.uint64(1)).astype(np.int64)
-                         << b for b in range(len(total))), np.zeros(len(places), np.int64))
+                         << b for b in range(min(64, len(total)))), np.zeros(len(places), np.int64))
             yield pd.DataFrame({"query_id": query, "vec_id": ids[places], "score": value + offset[q]})
 
 
@@ -134,9 +134,9 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int = 256,
           vec_id: str = "vec_id", embedding: str = "embedding") -> DataFrame:
     """The ``k`` highest integer inner products of each query with all ``vectors`` but its own.
 
-    Both tables hold ids and vectors; components count as ``floor(scale * x)``. Returns
+    Both tables hold ids and vectors; components count as ``floor(scale * x)``, and a long must hold every product. Returns
     ``query_id, rank, vec_id, score``, ties in order of ``vec_id``. Vectors that are NULL or hold
-    NULL, non-finite or extremely large components (from 2^26 after scaling) take no part, and only
+    NULL, non-finite or components that a long cannot hold once scaled take no part, and only
     vectors of equal length are compared. A query sees no row with its own id, repeated or
     not. Rows without an id take no part.
 

@@ -8,8 +8,6 @@ the nearest directory above it that holds a licence file.
 from __future__ import annotations
 
 import math
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,7 +17,6 @@ from walletflow.llm.corpus import materialize
 # Usual statements, title paragraphs, and the telling paragraphs of standard headers and full texts, by SPDX name.
 STATEMENTS = (
     ("MIT", "Released under the MIT License."),
-    ("MIT", "The MIT License (MIT)"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files (the \"Software\"), to deal in the Software without restriction, including "
             "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
@@ -68,12 +65,13 @@ def _templates(spark, statements) -> DataFrame:
 def _signature(weights: list) -> list[str]:
     """Words of which a unit must hold one to come near any template.
 
-    Without a template's heaviest words, what is left of its vector is shorter than the threshold, and
-    so is any cosine with it.
+    Without them, what is left of a template's vector is shorter than the threshold, and so is any
+    cosine with it. Rare words are taken first, and long ones among those about as rare, so that few other
+    texts hold one.
     """
     needed = set()
     for template in {row.template for row in weights}:
-        own = sorted((row for row in weights if row.template == template), key=lambda row: (-row.weight, row.word))
+        own = sorted((row for row in weights if row.template == template), key=lambda row: (round(math.log1p(row.files or 0)), -len(row.word), row.word))
         left = whole = sum(row.weight ** 2 for row in own)
         for row in own:
             if left < (THRESHOLD ** 2) * whole * 0.999:
@@ -104,22 +102,23 @@ def file_licenses(files: DataFrame, statements=STATEMENTS, path: str = "path", t
 
     def weighed(terms: DataFrame) -> DataFrame:
         return terms.join(frequency, "word", "left").withColumn(
-            "weight", F.col("tf") * (rarest - F.log1p(F.coalesce("files", F.lit(0))))).drop("tf", "files")
+            "weight", F.col("tf") * (rarest - F.log1p(F.coalesce("files", F.lit(0))))).drop("tf")
 
     weighted = materialize(weighed(templates), "templates")
     signature = _signature(weighted.collect())  # the statements' words only
     length = Window.partitionBy("template")
-    unit_vectors = weighted.withColumn("weight", F.col("weight") / F.sqrt(F.sum(F.col("weight") ** 2).over(length)))
+    unit_vectors = weighted.drop("files").withColumn("weight", F.col("weight") / F.sqrt(F.sum(F.col("weight") ** 2).over(length)))
 
     is_license = F.coalesce(F.col("path").rlike(LICENSE_FILE), F.lit(False))
-    near = rows.where(reduce(or_, (F.lower("text").contains(word) for word in signature), F.lit(False)))
+    # Words hold letters and digits only, so they need no escaping.
+    near = rows.where(F.lower("text").rlike(rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(signature)})(?![\p{{L}}\p{{N}}])"))
     units = near.select("path", F.posexplode(F.array_distinct(F.concat(
         F.split("text", "\n"), F.split("text", _PARAGRAPH), F.when(is_license, F.array("text")).otherwise(F.array()))))
         .alias("unit", "line")).select(
         "path", "unit", F.expr(_WORDS.format("line")).alias("words")).where(
         F.arrays_overlap("words", F.array(*map(F.lit, signature))))
     terms = materialize(weighed(units.select("path", "unit", F.explode("words").alias("word")).groupBy("path", "unit", "word").agg(
-        F.count("word").alias("tf"))), "terms")
+        F.count("word").alias("tf"))).drop("files"), "terms")
     norms = terms.groupBy("path", "unit").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
     products = terms.join(F.broadcast(unit_vectors.withColumnRenamed("weight", "other")), "word").groupBy(
         "path", "unit", "template", "license").agg(F.sum(F.col("weight") * F.col("other")).alias("product"))

@@ -112,7 +112,8 @@ def _links(suffixes: DataFrame, texts: DataFrame) -> DataFrame:
         F.col("pos") - (WINDOW - 1), F.lit(0)).alias("first"), (F.col("pos") + F.col("right")).alias("after"))
     # Of equal surroundings only the first one is compared with others.
     asked = marked.where("NOT alike").groupBy("doc_id").agg(F.collect_list("pos").alias("asked"))
-    runs = texts.where("text IS NOT NULL").join(asked, "doc_id").mapInPandas(_windows, "run long, doc_id long, pos long")
+    runs = materialize(texts.where("text IS NOT NULL").join(asked, "doc_id").mapInPandas(
+        _windows, "run long, doc_id long, pos long"), "asked-runs")  # both sampled and sorted
     partly = _sorted_ranges(runs, ["run"], "runs").where("other.run = run").select(
         "doc_id", F.col("other.doc_id").alias("other_doc"), (F.col("pos") - F.col("other.pos")).alias("shift"),
         F.col("pos").alias("first"), (F.col("pos") + MIN_WORDS).alias("after"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from walletflow.functions.times import utc_date
 from walletflow.operators import messages as M
+from walletflow.operators.copies import copy_trade_results
 from walletflow.operators.dedup import first_per_message, new_transactions
 from walletflow.operators.entries import peak_after_entry
 from walletflow.operators.parse import parse_alerts
@@ -189,14 +190,25 @@ def daily_ingest_quality(messages: DataFrame, outcome: DataFrame, channel_id: in
                     F.coalesce("reasons", F.array().cast("array<string>")).alias("reasons")))
 
 
-def run_peak_after_entry(spark: SparkSession, root: str) -> DataFrame:
-    """How far tokens rose after each wallet's entry, over the valid alerts of the whole history."""
+def _priced_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Who traded which token when and at what market cap, from the valid alerts of the whole history.
+
+    Parsed once and stored, since the jobs below read it more than once.
+    """
     channel_id, _ = channel_of(spark, root)
     alerts = first_valid_per_message(messages_of(spark, root), channel_id)
-    # Parsed once and stored, since the peaks of days and those within a day are found apart.
-    return peak_after_entry(materialize(
-        alerts.select("wallet_address", "contract_address", "action", "timestamp", "message_id", "market_cap"),
-        new_workspace(spark, "alerts")))
+    return materialize(alerts.select("wallet_address", "contract_address", "action", "timestamp", "message_id", "market_cap"),
+                       new_workspace(spark, "alerts"))
+
+
+def run_peak_after_entry(spark: SparkSession, root: str) -> DataFrame:
+    """How far tokens rose after each wallet's entry."""
+    return peak_after_entry(_priced_alerts(spark, root))
+
+
+def run_copy_trade_results(spark: SparkSession, root: str) -> DataFrame:
+    """What copying each wallet's trades a minute after the alert would have made."""
+    return copy_trade_results(_priced_alerts(spark, root))
 
 
 def run_daily_ingest_quality(spark: SparkSession, root: str) -> DataFrame:

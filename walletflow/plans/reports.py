@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from walletflow.operators import wallets as W
+from walletflow.operators.follow_through import ranking_follow_through
 from walletflow.operators.followers import wallet_followers
 from walletflow.operators.holds import approx_hold_time_quantiles, hold_time_stats, hold_times
 from walletflow.operators.positions import open_positions, realized_gain
@@ -205,3 +206,11 @@ def run_realized_gain(spark: SparkSession, root: str) -> DataFrame:
 
 def run_wallet_followers(spark: SparkSession, root: str) -> DataFrame:
     return wallet_followers(ledger_of(spark, root))
+
+
+# The first of each month for which the reported ledger holds both a ranking and what came after.
+RANKING_DATES = [f"2024-{month:02d}-01 00:00:00" for month in range(8, 13)]
+
+
+def run_ranking_follow_through(spark: SparkSession, root: str) -> DataFrame:
+    return ranking_follow_through(ledger_of(spark, root), RANKING_DATES)

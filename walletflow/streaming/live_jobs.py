@@ -26,6 +26,7 @@ from walletflow.sources.messages import stream_messages
 from walletflow.streaming.live import run_until_drained, start_live_ingest
 from walletflow.streaming.live_reports import LiveReportState
 from walletflow.streaming.report_series import ReportSeries
+from walletflow.streaming.wave_board import WaveBoard
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -142,6 +143,15 @@ def run_live_report_series(spark: SparkSession, root: str, first: date = date(20
     return series.reports(spark)
 
 
+def run_buying_waves(spark: SparkSession, root: str) -> DataFrame:
+    """Waves of wallets buying the same token, published while the folder's deliveries fill a new ledger."""
+    channel_id, self_id = channel_of(spark, root)
+    run = prepare_live_run(spark, root, "buying-waves", seed=False)
+    board = WaveBoard(f"{run.workspace}/waves")
+    drain_live(spark, run, open_folder(spark, root).live_messages, channel_id, self_id, refresh=board.update)
+    return board.waves(spark)
+
+
 def run_merge_backfill_and_live(spark: SparkSession, root: str) -> DataFrame:
     """History load, then live ingest against the ledger the load left, into one ledger."""
     channel_id, self_id = channel_of(spark, root)

@@ -230,6 +230,23 @@ def test_likelihood(spark, odd, empty):
     assert np.allclose(chance.reshape(-1, 256).sum(axis=1), 1)
 
 
+def test_likelihood_of_many_blocks(spark, odd, monkeypatch):
+    """Blocks that take turns with copies of the trees are scored like a single one."""
+    def scores():
+        rows = likelihood.score_documents(odd, odd).collect()
+        return sorted((r.doc_id or 0, r.n_tokens, r.score, r.bits_per_byte) for r in rows)
+
+    together = scores()
+    monkeypatch.setattr(likelihood, "BLOCK_BYTES", 20)
+    monkeypatch.setattr(likelihood, "LEAST_PARTS", 2)
+    monkeypatch.setattr(likelihood, "BYTES_PER_PART", 5000)
+    assert scores() == [pytest.approx(row) for row in together]
+    text_of = dict((i or 0, t) for i, t, *_ in ODD)
+    for doc_id, n_tokens, score, bits in together:
+        scored = sum(len(w) + 1 for w in (text_of[doc_id] or "").encode().split()) + 1
+        assert bits == pytest.approx(-score * np.log2(10) / scored)
+
+
 def weighted_chance(text: bytes, context: bytes, byte: int) -> float:
     """Context-tree weighting by its definition, for one byte after ``context``."""
     depth = likelihood.DEPTH

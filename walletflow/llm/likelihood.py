@@ -31,6 +31,7 @@ LEAST_SEEN = 2
 LEAST_PARTS, CODES_PER_PART = 64, 1 << 19
 BYTES_AT_ONCE = 1 << 21
 BLOCK_BYTES = 4 << 20
+BYTES_PER_PART = 16 << 20
 SMOOTHING = 0.1
 END = b"\n"
 WORD, GRAM = 0, 1
@@ -262,11 +263,14 @@ def score_documents(docs: DataFrame, learned: DataFrame) -> DataFrame:
     """Likelihood of every row's text under the words and contexts of ``learned``.
 
     Returns ``doc_id, n_tokens, n_known, train_tokens, base_score, score`` with log10 probabilities: of single
-    words (``base_score``), and of the whole text by context-tree weighting (``score``). A NULL text
-    counts as empty; it has one token, the end. Repeated rows are scored once each.
+    words (``base_score``), and of the whole text by context-tree weighting (``score``). ``bits_per_byte`` is the
+    code length that ``score`` gives each scored byte. A NULL text counts as empty; it has one token, the end.
+    Repeated rows are scored once each.
 
     Vocabulary and contexts grow with the corpus, so they are never broadcast. Documents are dealt into
-    blocks, and each block is handed the counts of its own words and the chances of its own bytes.
+    blocks, and each block is handed the counts of its own words and the chances of its own bytes. A part
+    of the trees answers for ``BYTES_PER_PART`` of text at once, times the number of parts. For more text it is copied, so
+    that no task gets the questions of all blocks.
     """
     spark = docs.sparkSession
     counts = count_corpus(learned)
@@ -277,6 +281,8 @@ def score_documents(docs: DataFrame, learned: DataFrame) -> DataFrame:
     grams = counts.where(F.col("kind") == GRAM)
     parts = LEAST_PARTS + grams.count() // CODES_PER_PART
     grams = grams.select(_part(F.col("key"), parts).alias("part"), "key", "n")
+    size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    turns = 1 + size // (BYTES_PER_PART * parts)
     shared = spark.sparkContext.broadcast(shared_contexts(grams))
     dealt = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block"))
 
@@ -312,21 +318,25 @@ def score_documents(docs: DataFrame, learned: DataFrame) -> DataFrame:
         out = pd.DataFrame(rows, columns=["n_tokens", "n_known", "base_score"])
         by_part = handed[handed["part"] >= 0].sort_values("part")["chances"]
         chance = np.frombuffer(b"".join(by_part), np.float32)[_distinct_codes(texts, parts)[2]]
-        ends = np.cumsum([len(text) for text in texts])
-        return out.assign(doc_id=group["doc_id"].astype("Int64").to_numpy(), train_tokens=tokens,
-                          score=np.add.reduceat(chance, np.append(0, ends[:-1]), dtype=np.float64))[
-            ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"]]
+        lengths = np.array([len(text) for text in texts])
+        total = np.add.reduceat(chance, np.cumsum(lengths) - lengths, dtype=np.float64)
+        return out.assign(doc_id=group["doc_id"].astype("Int64").to_numpy(), train_tokens=tokens, score=total,
+                          bits_per_byte=-total / lengths / np.log10(2))[
+            ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"]]
 
     by_block = dealt.groupBy("block")
     vocabularies = by_block.applyInPandas(vocabulary, "block long, key long").join(words, "key")
     asked = by_block.applyInPandas(contexts, "block long, part long, codes binary")
-    answers = grams.groupBy("part").cogroup(asked.groupBy("part")).applyInPandas(
+    copies = grams.withColumn("turn", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(turns - 1).cast("long"))))
+    answers = copies.groupBy("part", "turn").cogroup(
+        asked.withColumn("turn", F.col("block") % turns).groupBy("part", "turn")).applyInPandas(
         chances, "block long, part long, chances binary")
     # Numbers instead of NULL: pandas would turn the keys into floating-point numbers.
     handed = vocabularies.selectExpr("block", "key", "n", "-1L AS part", "CAST(NULL AS BINARY) AS chances").union(
         answers.selectExpr("block", "0L AS key", "0L AS n", "part", "chances"))
     return by_block.cogroup(handed.groupBy("block")).applyInPandas(
-        score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+        score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double, "
+               "bits_per_byte double")
 
 
 def run_likelihood(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -334,4 +344,4 @@ def run_likelihood(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     scored = score_documents(docs, docs.where(fold("doc_id", 10) != 0))
     return scored.select("doc_id", (fold("doc_id", 10) == 0).alias("held_out"), "n_tokens", "n_known",
-                         "train_tokens", "base_score", "score")
+                         "train_tokens", "base_score", "score", "bits_per_byte")

@@ -5,9 +5,11 @@ from __future__ import annotations
 import math
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -230,6 +232,18 @@ def test_likelihood(spark, odd, empty):
     assert np.allclose(chance.reshape(-1, 256).sum(axis=1), 1)
 
 
+def test_counting_splits_a_batch_of_texts_bit_by_bit(monkeypatch):
+    monkeypatch.setattr(likelihood, "BYTES_AT_ONCE", 1 << 16)
+    batch = pd.DataFrame({"text": ["so it goes " * 400] * 1000})
+    tracemalloc.start()
+    counted = pd.concat(likelihood._count(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    words = dict(zip(counted["key"], counted["n"]))
+    assert [words[likelihood.word_key(w)] for w in (b"so", b"goes", b"\n")] == [400_000, 400_000, 1000]
+    assert peak < 4 * 4_400_000
+
+
 def test_likelihood_of_many_blocks(spark, odd, monkeypatch):
     """Blocks that take turns with copies of the trees are scored like a single one."""
     def scores():

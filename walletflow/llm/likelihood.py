@@ -30,6 +30,7 @@ SHARED_DEPTH = 2
 LEAST_SEEN = 2
 LEAST_PARTS, CODES_PER_PART = 64, 1 << 19
 BYTES_AT_ONCE = 1 << 21
+COUNTED_AT_ONCE = 1 << 18
 BLOCK_BYTES = 4 << 20
 BYTES_PER_PART = 16 << 20
 SMOOTHING = 0.1
@@ -80,11 +81,29 @@ def _merged(codes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarr
     return distinct, np.bincount(place, weights=np.concatenate(counts)).astype(np.int64)
 
 
+def _split_texts(batches: Iterator[pd.DataFrame]) -> Iterator[list[list[bytes]]]:
+    """The words of each text, for about ``BYTES_AT_ONCE`` of text at a time: split, a text takes many times its size."""
+    run, size = [], 0
+    for batch in batches:
+        for text in batch["text"]:
+            run.append(words_of(text))
+            size += len(text or "")
+            if size >= BYTES_AT_ONCE:
+                yield run
+                run, size = [], 0
+    if run:
+        yield run
+
+
+def _word_counts(words: Counter) -> pd.DataFrame:
+    return pd.DataFrame({"kind": WORD, "key": np.fromiter(map(word_key, words), np.int64, len(words)),
+                         "n": np.fromiter(words.values(), np.int64, len(words))})
+
+
 def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     words: Counter = Counter()
     codes, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    for batch in batches:
-        split = [words_of(text) for text in batch["text"]]
+    for split in _split_texts(batches):
         for one in split:
             words.update(one)
         words[END] += len(split)
@@ -92,12 +111,14 @@ def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             distinct, n = np.unique(_gram_codes(data, starts), return_counts=True)
             codes.append(distinct)
             counts.append(n)
-        codes, counts = ([x] for x in _merged(codes, counts))
-        if len(words) > 1_000_000:
-            yield pd.DataFrame({"kind": WORD, "key": [word_key(w) for w in words], "n": list(words.values())})
+        if sum(map(len, codes[1:])) > max(COUNTED_AT_ONCE, len(codes[0])):
+            codes, counts = ([x] for x in _merged(codes, counts))
+        if len(words) > COUNTED_AT_ONCE:
+            yield _word_counts(words)
             words.clear()
-    yield pd.DataFrame({"kind": WORD, "key": [word_key(w) for w in words], "n": list(words.values())})
-    yield pd.DataFrame({"kind": GRAM, "key": codes[0], "n": counts[0]})
+    yield _word_counts(words)
+    codes, counts = _merged(codes, counts)
+    yield pd.DataFrame({"kind": GRAM, "key": codes, "n": counts})
 
 
 def count_corpus(docs: DataFrame) -> DataFrame:

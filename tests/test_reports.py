@@ -113,8 +113,19 @@ def test_hold_time_stats_equal_those_of_the_pairs(spark):
     seconds = {}
     for r in H.hold_times(ledger_df(spark, trades)).collect():
         seconds.setdefault((r.wallet_address, r.contract_address), []).append(r.hold_time_seconds)
-    found = {tuple(r)[:2]: tuple(r)[2:] for r in H.hold_time_stats(ledger_df(spark, trades)).collect()}
-    assert found == {key: (len(s), min(s), max(s), sum(s) / len(s)) for key, s in seconds.items()}
+    for few_trades in (H.FEW_TRADES, 0):  # from joined trades, and counted
+        found = {tuple(r)[:2]: tuple(r)[2:] for r in H.hold_time_stats(ledger_df(spark, trades), few_trades).collect()}
+        assert found == {key: (len(s), min(s), max(s), sum(s) / len(s)) for key, s in seconds.items()}
+
+
+def test_only_busy_keys_trades_are_dealt_out_for_counting(spark, monkeypatch):
+    trades = [(n, f"2024-01-0{1 + n % 2} 00:00:{n:02d}", "A", "ann", "X" if n < 40 else "Y", ("BUY", "SELL")[n % 2], 1, None)
+              for n in range(44)]
+    counted, count = [], H._counted_stats
+    monkeypatch.setattr(H, "_counted_stats", lambda tx: counted.append(tx) or count(tx))
+    stats = H.hold_time_stats(ledger_df(spark, trades), few_trades=10).collect()
+    assert sorted((r.contract_address, r.pairs) for r in stats) == [("X", 400), ("Y", 4)]
+    assert [r.contract_address for r in counted[0].collect()] == ["X"] * 40
 
 
 def test_hold_times_ignore_summer_time(spark):

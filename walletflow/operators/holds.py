@@ -4,7 +4,7 @@ The output is by definition one row per pair, so a wallet that trades one token
 gives buys x sells rows. Such a key is cut into a grid: its buys and its sells fall into blocks,
 and each cell of the grid joins one block of buys with one block of sells, in a task of its own.
 
-Statistics of the pairs need none of them: they follow from running counts over the sorted trades.
+Statistics of a busy key's pairs need none of them: they follow from running counts over its sorted trades.
 """
 
 from __future__ import annotations
@@ -58,10 +58,35 @@ FROM wallet_transactions b JOIN wallet_transactions s
 
 
 FRACTION_BITS = 20  # a fraction of a second has less than 2^20 microseconds
+FEW_TRADES = 1000
+_STATS = [*KEY, "pairs", "min_hold_seconds", "max_hold_seconds", "avg_hold_seconds"]
 
 
-def hold_time_stats(tx: DataFrame) -> DataFrame:
-    """Pair count, min, max and mean of `hold_times` per (wallet, token), without building a pair.
+def _rounded(micros: Column) -> Column:
+    return F.floor((micros + 500_000) / 1_000_000).cast("long")
+
+
+def hold_time_stats(tx: DataFrame, few_trades: int = FEW_TRADES) -> DataFrame:
+    """Pair count, min, max and mean of `hold_times` per (wallet, token).
+
+    Nearly all keys have few trades. Their buys and sells meet in one join, which moves each trade once. Keys with
+    more than ``few_trades`` buys or sells would give too many pairs; theirs are counted instead.
+    """
+    is_buy = F.col("action") == "BUY"
+    busy = (tx.groupBy(*KEY).agg(F.count(F.when(is_buy, 1)).alias("_buys"), F.count(F.when(~is_buy, 1)).alias("_sells"))
+            .where(F.greatest("_buys", "_sells") > few_trades).select(*KEY))
+    few = tx.select(*KEY, "action", epoch_micros(F.col("timestamp")).cast("long").alias("_at")).join(busy, KEY, "left_anti")
+    seconds = _rounded(F.col("_sold_at") - F.col("_bought_at"))
+    paired = (few.where("action = 'BUY'").select(*KEY, F.col("_at").alias("_bought_at"))
+              .join(few.where("action = 'SELL'").select(*KEY, F.col("_at").alias("_sold_at")), KEY)
+              .where("_sold_at > _bought_at").groupBy(*KEY).agg(
+                  F.count(F.lit(1)).alias("pairs"), F.min(seconds).alias("min_hold_seconds"),
+                  F.max(seconds).alias("max_hold_seconds"), F.avg(seconds).alias("avg_hold_seconds")))
+    return paired.select(_STATS).union(_counted_stats(tx.join(busy, KEY, "left_semi")).select(_STATS))
+
+
+def _counted_stats(tx: DataFrame) -> DataFrame:
+    """The statistics of `hold_time_stats` without building a pair.
 
     A sell pairs with all buys before it, so running counts and sums of buys give the number of pairs and
     their total time. Each pair's time is rounded to seconds. With half a second added to the sell, that is the
@@ -104,16 +129,13 @@ def hold_time_stats(tx: DataFrame) -> DataFrame:
     pairs = F.col("pairs") + F.col("sells") * F.col("n")
     seconds = F.col("seconds") + F.coalesce("sells_second", zero) * F.col("n") - F.col("sells") * F.col("total")
 
-    def rounded(micros: Column) -> Column:
-        return F.floor((micros + 500_000) / 1_000_000).cast("long")
-
     return (joined.groupBy(*KEY).agg(
         F.sum(F.when(everything, pairs)).alias("pairs"),
         F.sum(F.when(everything, seconds).otherwise(-pairs)).alias("seconds"),
         F.min(F.when(everything, F.least("shortest", F.col("first_sells") - F.col("last_buy")))).alias("shortest"),
         (F.max(F.when(everything, F.col("last_sells"))) - F.min(F.when(everything, F.col("first_buys")))).alias("longest"))
-        .where("pairs > 0").select(*KEY, "pairs", rounded(F.col("shortest")).alias("min_hold_seconds"),
-                                   rounded(F.col("longest")).alias("max_hold_seconds"),
+        .where("pairs > 0").select(*KEY, "pairs", _rounded(F.col("shortest")).alias("min_hold_seconds"),
+                                   _rounded(F.col("longest")).alias("max_hold_seconds"),
                                    (F.col("seconds").cast("double") / F.col("pairs")).alias("avg_hold_seconds")))
 
 

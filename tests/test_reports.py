@@ -243,6 +243,14 @@ def test_approximate_counts_within_bounds(spark, data_root, folder):
         assert close(r["wallets"], exact_w[r["day"]])
 
 
+def test_distinct_tokens_are_counted_in_sketches_that_start_small(spark):
+    trades = [(n, "2024-01-01 00:00:00", "A", "ann", token, "BUY", 1, None) for n, token in enumerate(["", "X", "x", "X"])]
+    found = W.approx_distinct_contracts(ledger_df(spark, trades))
+    assert [tuple(r) for r in found.collect()] == [("A", 4, 3)]
+    # One long per ten registers and wallet: the fixed buffer of approx_count_distinct.
+    assert "approx_count_distinct" not in found._jdf.queryExecution().toString()
+
+
 def test_hold_time_quantiles_within_rank_bounds(spark, sf001):
     pairs = R.run_hold_times(spark, sf001)
     values: dict[str, list[int]] = {}

@@ -11,6 +11,7 @@ named ``wallet_transactions``; the tests compare both engines.
 
 from __future__ import annotations
 
+import math
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 
@@ -386,10 +387,15 @@ GROUP BY t.wallet_address, days.day"""
 
 
 def approx_distinct_contracts(tx: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact row count and HyperLogLog++ estimate of distinct tokens per wallet."""
+    """Exact row count and HyperLogLog estimate of distinct tokens per wallet.
+
+    Most wallets trade few tokens, so each gets a sketch that grows with them; those of ``approx_count_distinct``
+    take their full size, 13 kB, from the first token on. The sketch skips empty strings, hence the added sign.
+    """
+    log2_registers = math.ceil(2 * math.log2(1.04 / rsd))
+    sketch = F.hll_sketch_agg(F.concat("contract_address", F.lit(".")), log2_registers)
     return (tx.groupBy("wallet_address")
-            .agg(F.count(F.lit(1)).alias("rows"),
-                 F.approx_count_distinct("contract_address", rsd).cast("long").alias("contracts")))
+            .agg(F.count(F.lit(1)).alias("rows"), F.hll_sketch_estimate(sketch).cast("long").alias("contracts")))
 
 
 def approx_active_wallets_by_day(tx: DataFrame, rsd: float = 0.01) -> DataFrame:

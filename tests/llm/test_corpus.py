@@ -232,6 +232,13 @@ def test_likelihood(spark, odd, empty):
     assert np.allclose(chance.reshape(-1, 256).sum(axis=1), 1)
 
 
+def test_pieces_are_handed_on_before_a_whole_batch_is_cut(spark, odd, monkeypatch):
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
+    whole = sorted(map(tuple, packing.cut_documents(odd, ranks, 16).collect()), key=repr)
+    monkeypatch.setattr(packing, "PIECES_AT_ONCE", 3)
+    assert sorted(map(tuple, packing.cut_documents(odd, ranks, 16).collect()), key=repr) == whole
+
+
 def test_counting_splits_a_batch_of_texts_bit_by_bit(monkeypatch):
     monkeypatch.setattr(likelihood, "BYTES_AT_ONCE", 1 << 16)
     batch = pd.DataFrame({"text": ["so it goes " * 400] * 1000})

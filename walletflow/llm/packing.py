@@ -23,6 +23,7 @@ SEQUENCE_TOKENS = 2048
 GRID_TOKENS = 8
 END_OF_TEXT = 1
 SALTS = 256
+PIECES_AT_ONCE = 500  # handed on before more are cut, so that a task holds few ids
 MOST_PIVOTS = 20_000
 GAP = 1e-3
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
@@ -35,17 +36,22 @@ def cut_documents(docs: DataFrame, ranks_path: str, sequence_tokens: int = SEQUE
     """
     end = END_OF_TEXT.to_bytes(4, "little")
 
+    def table(rows: list[tuple]) -> pd.DataFrame:
+        return pd.DataFrame(rows, columns=["doc_id", "start", "length", "doc_tokens", "ids"]).astype({"doc_id": "Int64"})
+
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = library_encoder(ranks_path)
+        encode, rows = library_encoder(ranks_path), []
         for batch in batches:
-            rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 ids = encode(text) + end
                 for start in range(0, len(ids) // 4, sequence_tokens):
                     piece = ids[4 * start:4 * (start + sequence_tokens)]
                     rows.append((doc_id, start, len(piece) // 4, len(ids) // 4, piece))
-            yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "doc_tokens", "ids"]).astype(
-                {"doc_id": "Int64"})
+                    if len(rows) == PIECES_AT_ONCE:
+                        yield table(rows)
+                        rows = []
+        if rows:
+            yield table(rows)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(cut, _PIECES)
 
